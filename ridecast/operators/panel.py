@@ -23,7 +23,10 @@ from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY, STAT
 from ridecast.functions.calendar import date_of, hour_of, weekday_of, weekend_of
 
 GRID_MODES = ("active_window", "full", "observed_only", "training")
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _one_hour() -> Column:
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hourly_demand(keyed: DataFrame) -> DataFrame:
@@ -104,13 +107,13 @@ def _fill(demand: DataFrame, lo: Column, hi: Column) -> DataFrame:
     )
     rows = rows.withColumns({"_lo": lo, "_hi": hi})
     start = F.when(F.col(HOUR_START) == F.col("_first"), F.col("_lo")).otherwise(F.col(HOUR_START))
-    stop = F.when(F.col("_next").isNull(), F.col("_hi")).otherwise(F.col("_next") - ONE_HOUR)
+    stop = F.when(F.col("_next").isNull(), F.col("_hi")).otherwise(F.col("_next") - _one_hour())
     filled = rows.select(
         CITY_KEY,
         STATION_KEY,
         F.col(HOUR_START).alias("_observed"),
         "demand",
-        F.explode(F.sequence(start, stop, ONE_HOUR)).alias(HOUR_START),
+        F.explode(F.sequence(start, stop, _one_hour())).alias(HOUR_START),
     )
     return filled.select(
         CITY_KEY,

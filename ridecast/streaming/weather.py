@@ -19,11 +19,10 @@ from ridecast.operators.weather import FEED_KEYS
 from ridecast.sources.tables import WEATHER_FEED_SCHEMA
 from ridecast.streaming.demand import _committed_batches
 
-LATEST = F.struct(*[F.col(c) for c in WEATHER], F.col("received_at"))
 
 
 def _latest_per_key(df: DataFrame) -> DataFrame:
-    out = df.groupBy(*FEED_KEYS).agg(F.max_by(LATEST, F.col("received_at")).alias("_latest"))
+    out = df.groupBy(*FEED_KEYS).agg(F.max_by(F.struct(*[F.col(c) for c in WEATHER], F.col("received_at")), F.col("received_at")).alias("_latest"))
     return out.select(*FEED_KEYS, *[F.col(f"_latest.{c}").alias(c) for c in WEATHER], F.col("_latest.received_at").alias("received_at"))
 
 
