@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_ATTRS, STATION_KEY, WEATHER
+from ridecast.columns import CITY_KEY, HOUR_START, STATION_ATTRS, STATION_KEY, WEATHER
 from ridecast.functions.calendar import weekend_of
 from ridecast.operators import audits, scoring
 from ridecast.operators.baseline import Baseline, with_hour_weekday
 from ridecast.operators.dimensions import first_non_null
 from ridecast.operators.features import cyclical_features as cyclical_of
 from ridecast.operators.features import inference_features as inference_of
+from ridecast.operators.features import keyed_targets
 from ridecast.operators.keys import keyed_rides
 from ridecast.operators.panel import grid_active, hourly_demand
 from ridecast.operators.weather import backfill_weather, weather_feed_latest as latest_of
@@ -145,10 +146,6 @@ def inference_features(spark: SparkSession, root: str) -> DataFrame:
     return inference_of(read_table(spark, root, "target_rows"), fitted_baseline(spark, root))
 
 
-def baseline_stability(spark: SparkSession, root: str) -> DataFrame:
-    return stability_audit(spark, root)
-
-
 def stability_audit(spark: SparkSession, root: str) -> DataFrame:
     """Repeat and shuffle check of the baseline forecaster on the target rows."""
     baseline = fitted_baseline(spark, root)
@@ -210,8 +207,6 @@ def probe_rows(spark: SparkSession, root: str) -> DataFrame:
     order = [F.col("city").asc_nulls_last(), F.col("start_station_id").asc_nulls_last(), F.col(HOUR_START).asc()]
     # The probe is at most 128 rows by definition: a top-k of the grouped rows.
     top = groups.orderBy(*order).limit(PROBE_ROWS)
-    from pyspark.sql import Window
-
     numbered = top.withColumn("id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
     text = F.date_format(HOUR_START, "yyyy-MM-dd HH:mm:ss")
     wd = F.weekday(HOUR_START).cast("int")
@@ -240,16 +235,16 @@ def probe_table(spark: SparkSession, root: str) -> DataFrame:
 def probe_smoke_check(spark: SparkSession, root: str) -> DataFrame:
     """Strict check of the baseline forecaster on the probe table."""
     probe = materialize(probe_rows(spark, root), "probe-table")
-    keyed = target_keys(probe.drop("hour", "weekday").join(probe.select("id", "hour", "weekday"), "id"))
-    keyed = keyed.withColumns({"hour": F.col("hour"), "weekday": F.col("weekday")})
-    preds = fitted_baseline(spark, root).predict(keyed.select("id", CITY_KEY, STATION_KEY, "hour", "weekday"), pred_col="prediction", level_col=None)
+    # Keys are normalised as for target rows; hour and weekday are the probe's own columns.
+    keyed = keyed_targets(probe).select("id", CITY_KEY, STATION_KEY, "hour", "weekday")
+    preds = fitted_baseline(spark, root).predict(keyed, pred_col="prediction", level_col=None)
     return audits.prediction_check(probe, preds)
 
 
 # Backtests --------------------------------------------------------------------------------
 
 
-def _error_summary(rows: DataFrame, keys: list[str]) -> list:
+def _error_summary() -> list:
     err = F.col("demand") - F.col("prediction")
     return [
         F.count(F.lit(1)).alias("n_rows"),
@@ -272,7 +267,7 @@ def baseline_backtest(spark: SparkSession, root: str) -> DataFrame:
     baseline = Baseline.fit(panel.filter(F.col(HOUR_START) < cut))
     later = with_hour_weekday(panel.filter(F.col(HOUR_START) >= cut))
     scored_rows_ = baseline.predict(later, pred_col="prediction", level_col=None)
-    agg = scored_rows_.groupingSets([[CITY_KEY], []], CITY_KEY).agg(*_error_summary(scored_rows_, [CITY_KEY]), F.grouping(CITY_KEY).alias("_total"))
+    agg = scored_rows_.groupingSets([[CITY_KEY], []], CITY_KEY).agg(*_error_summary(), F.grouping(CITY_KEY).alias("_total"))
     city = F.when(F.col("_total") == 1, F.lit("OVERALL")).otherwise(F.col(CITY_KEY))
     return agg.select(city.alias("city"), F.col("n_rows").cast("bigint"), "mae", "rmse", "mean_true_demand", "mean_prediction")
 
@@ -286,7 +281,7 @@ def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
         baseline = Baseline.fit(panel.filter(F.col(HOUR_START) < start))
         week = with_hour_weekday(panel.filter((F.col(HOUR_START) >= start) & (F.col(HOUR_START) < end)))
         rows = baseline.predict(week, pred_col="prediction", level_col=None)
-        parts.append(rows.groupBy(CITY_KEY).agg(*_error_summary(rows, [CITY_KEY])).withColumn("fold_start", start))
+        parts.append(rows.groupBy(CITY_KEY).agg(*_error_summary()).withColumn("fold_start", start))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -304,5 +299,3 @@ def targets_weather_backfill(spark: SparkSession, root: str) -> DataFrame:
     targets = read_table(spark, root, "target_rows")
     return backfill_weather(targets, latest_of(read_table(spark, root, "weather_hours")))
 
-
-PANEL_COLUMNS = PANEL_KEYS

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
 from ridecast.ml.forecaster import Forecaster, TreeParams, fit_forecaster, learning_curve as curve_of
-from ridecast.operators.baseline import Baseline
-from ridecast.operators.dimensions import station_dimension
+from ridecast.operators.dimensions import city_hour_first_weather, first_row_dimension, hour_calendar, station_dimension
 from ridecast.operators.features import inference_features, training_features as features_of
 from ridecast.operators.keys import keyed_rides
 from ridecast.operators.panel import grid_active, grid_training, hourly_demand
@@ -98,8 +97,6 @@ def tree_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def _panel_as_targets(panel: DataFrame, keyed: DataFrame) -> DataFrame:
     """Panel rows shaped as target rows: keys as raw ids plus first-ride attributes."""
-    from ridecast.operators.dimensions import city_hour_first_weather, first_row_dimension, hour_calendar
-
     rows = (
         panel.join(first_row_dimension(keyed), [CITY_KEY, STATION_KEY], "left")
         .join(city_hour_first_weather(keyed), [CITY_KEY, HOUR_START], "left")
@@ -143,6 +140,3 @@ def model_save_load_roundtrip(spark: SparkSession, root: str, artifact_path: str
         n_rows.alias("n_rows"), F.col("n_mismatch").cast("bigint")
     )
 
-
-def baseline_only(spark: SparkSession, root: str) -> Baseline:
-    return Baseline.fit(grid_training(hourly_demand(_keyed(spark, root))))

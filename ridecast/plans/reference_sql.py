@@ -365,3 +365,48 @@ REFERENCE_SQL["weekly_backtest"] = "\nUNION ALL\n".join(
 FROM ({_fallback('later')}) GROUP BY city_key)"""
     for cut in ["2026-01-19 00:00:00", "2026-01-26 00:00:00", "2026-02-02 00:00:00", "2026-02-09 00:00:00", "2026-02-16 00:00:00"]
 )
+
+_RIDE_COLUMNS = [
+    "row_seq", "city", "start_station_id", "started_at", "ended_at", "end_station_id", "user_type", "usage_time_minutes",
+    "distance_meters", *_WEATHER, "date", "weekday", "weekend", "holiday", "holiday_name", "working_day", *_STATION_ATTRS,
+]
+_TEXT_HOUR = "strftime(target_hour_start, '%Y-%m-%d %H:%M:%S')"
+
+REFERENCE_SQL["rides_typed_load"] = (
+    _BASE
+    + "SELECT "
+    + ", ".join("CAST(isodow(target_hour_start) - 1 AS INTEGER) AS weekday" if c == "weekday" else c for c in _RIDE_COLUMNS)
+    + ", target_hour_start AS hour_ts, CAST(hour(target_hour_start) AS INTEGER) AS hour FROM valid"
+)
+
+REFERENCE_SQL["probe_table"] = (
+    _BASE
+    + f"""SELECT id, city, start_station_id, {_TEXT_HOUR} AS target_hour_start, {', '.join(_STATION_ATTRS)}, {', '.join(_WEATHER)},
+  holiday, holiday_name, working_day, {_TEXT_HOUR} AS hour_ts, CAST(hour(target_hour_start) AS INTEGER) AS hour,
+  CAST(isodow(target_hour_start) - 1 AS INTEGER) AS weekday, strftime(target_hour_start, '%Y-%m-%d') AS date,
+  CAST(CASE WHEN isodow(target_hour_start) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS weekend
+FROM (
+  SELECT *, row_number() OVER (ORDER BY city NULLS LAST, start_station_id NULLS LAST, target_hour_start) - 1 AS id
+  FROM (SELECT city, start_station_id, target_hour_start, {_first_non_null([*_STATION_ATTRS, *_WEATHER, "holiday", "holiday_name", "working_day"])}
+        FROM valid GROUP BY city, start_station_id, target_hour_start)
+) WHERE id < 128"""
+)
+
+REFERENCE_SQL["join_cardinality_audit"] = (
+    _with(KEYED, STATION_DIM)
+    + """, parts AS (
+  SELECT 'station' AS join_name,
+    (SELECT count(*) FROM (SELECT 1 FROM station_dim GROUP BY city_key, station_key HAVING count(*) > 1)) AS duplicate_right_keys,
+    (SELECT count(*) FROM capped c LEFT JOIN station_dim s USING (city_key, station_key)) AS output_rows
+  UNION ALL
+  SELECT 'city_hour',
+    (SELECT count(*) FROM (SELECT 1 FROM city_hour_dim GROUP BY city_key, target_hour_start HAVING count(*) > 1)),
+    (SELECT count(*) FROM capped c LEFT JOIN city_hour_dim w USING (city_key, target_hour_start))
+  UNION ALL
+  SELECT 'demand',
+    (SELECT count(*) FROM (SELECT 1 FROM demand GROUP BY city_key, station_key, target_hour_start HAVING count(*) > 1)),
+    (SELECT count(*) FROM capped c LEFT JOIN demand d USING (city_key, station_key, target_hour_start))
+)
+SELECT join_name, (SELECT count(*) FROM capped) AS grid_rows, duplicate_right_keys, output_rows,
+  duplicate_right_keys = 0 AND output_rows = (SELECT count(*) FROM capped) AS passes FROM parts"""
+)
