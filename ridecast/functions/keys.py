@@ -91,7 +91,9 @@ def add_station_key(df: DataFrame, raw: str = "start_station_id", out: str = "st
         .otherwise(F.col("_sk_text"))
     )
     helpers = [c for c in staged.columns if c.startswith("_sk_")]
-    return staged.withColumn(out, key).drop(*helpers)
+    # The key is never null; saying so lets the optimizer skip inferred
+    # null filters that would re-evaluate the whole expression under joins.
+    return staged.withColumn(out, F.coalesce(key, F.lit(MISSING_STATION))).drop(*helpers)
 
 
 def city_key(city: Column | str) -> Column:
