@@ -62,7 +62,7 @@ CITY_HOUR_COLUMNS = [*WEATHER, "weekend", "holiday", "holiday_name", "working_da
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """Parameters of the dataset build; the defaults are the published build's."""
+    """Parameters of the dataset build; the defaults are the standard evaluation build."""
 
     grid_mode: str = "active_window"
     before: int = 0

@@ -20,7 +20,7 @@ from ridecast.sources.tables import read_table
 from ridecast.sources.sinks import write_table
 from ridecast.session import materialize, work_path
 
-# Active-window grid parameters of the published build: no buffers, 72-hour minimum.
+# Active-window grid parameters of the standard build: no buffers, 72-hour minimum.
 BEFORE, AFTER, MIN_HOURS = 0, 0, 72
 
 
