@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm.expressions import word_count
+from ridecast.llm.line_repeats import drop_repeated_lines
 from ridecast.llm.line_rules import clean_lines
 from ridecast.llm.mixing import mix, weighted_targets
+from ridecast.llm.nearest import nearest
 from ridecast.llm.packing import pack, token_pieces
 from ridecast.llm.similar_texts import linked_texts
+from ridecast.llm.surrogates import replace_entities
 from ridecast.llm.token_counts import count_tokens
 from ridecast.operators.sampling import prefix_offsets
 from ridecast.session import materialize, work_path
@@ -72,3 +75,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 percent or more."""
     return linked_texts(table(spark, root, "documents"), width=3, percent=90)
+
+
+def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of whole lines that an earlier one already has."""
+    return drop_repeated_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal data and secrets replaced; the key comes from REPLACEMENT_KEY when set."""
+    key = os.environ.get("REPLACEMENT_KEY", "").encode() or b"ridecast"
+    return replace_entities(table(spark, root, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
