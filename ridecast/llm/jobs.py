@@ -13,6 +13,7 @@ from ridecast.llm.line_rules import clean_lines
 from ridecast.llm.mixing import mix, weighted_targets
 from ridecast.llm.nearest import nearest
 from ridecast.llm.packing import pack, token_pieces
+from ridecast.llm.repeated_bytes import remove_repeated_bytes
 from ridecast.llm.similar_texts import linked_texts
 from ridecast.llm.surrogates import replace_entities
 from ridecast.llm.token_counts import count_tokens
@@ -91,3 +92,8 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return remove_repeated_bytes(table(spark, root, "documents"))
