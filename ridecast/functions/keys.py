@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from ridecast.columns import MISSING_CITY, MISSING_STATION
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NUMBER_PARTS_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-OUTER_SPACE_PATTERN = r"^\s+|\s+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PARTS_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+# White space of any script, such as the no-break space, and the separator control characters.
+OUTER_SPACE_PATTERN = r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+\z"
 # A wall-clock date-time with a space or a 'T' between date and time.
-HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Exponents beyond this give no bigint; limiting them keeps the point's position in range.
+MOST_EXPONENT = 1_000_000
 BIGINT_MIN = -9223372036854775808
 BIGINT_MAX = 9223372036854775807
 
@@ -43,7 +46,9 @@ def _number_parts(text: Column) -> dict[str, Column]:
         "_sk_sign": F.regexp_extract(text, NUMBER_PARTS_PATTERN, 1),
         "_sk_int": F.regexp_extract(text, NUMBER_PARTS_PATTERN, 2),
         "_sk_frac": F.regexp_extract(text, NUMBER_PARTS_PATTERN, 3),
-        "_sk_exp": F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")),
+        "_sk_exp": F.when(exp_text == "", F.lit(0)).otherwise(
+            F.greatest(F.lit(-MOST_EXPONENT), F.least(F.lit(MOST_EXPONENT), exp_text.try_cast("int")))
+        ),
     }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.columns import BANNED_TARGET_COLUMNS, REQUIRED_LABEL_COLUMNS
+from ridecast.session import materialize
 
 STATION_COLUMNS = ("start_station_id", "station_id", "station_key")
 SHUFFLE_SEED = 123
@@ -24,12 +25,6 @@ class AuditFailed(ValueError):
     """Raised by the ``require_*`` checks."""
 
 
-def require_columns(df: DataFrame, required: list[str], table: str) -> None:
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise AuditFailed(f"{table} is missing columns: {', '.join(missing)}")
-
-
 def leakage_audit(spark: SparkSession, targets: DataFrame, labels: DataFrame) -> DataFrame:
     """Schema guard for the targets and labels; column names compared exactly."""
     cols = set(targets.columns)
@@ -125,37 +120,30 @@ def stability_audit(
     repeat and shuffle mismatches, strict failures in any run, and whether
     the targets' content is unchanged afterwards.
     """
-    before = content_checksum(targets)
-    first = predict(targets).select("id", F.col("prediction").alias("_a"))
-    again = predict(targets).select("id", F.col("prediction").alias("_b"))
-    mixed = predict(shuffled(targets, seed)).select("id", F.col("prediction").alias("_c"))
-    runs = first.join(again, "id", "full_outer").join(mixed, "id", "full_outer")
-    counts = runs.agg(
-        F.count_if(mismatch(F.col("_a"), F.col("_b"))).alias("n_repeat_mismatch"),
-        F.count_if(mismatch(F.col("_a"), F.col("_c"))).alias("n_shuffle_mismatch"),
-        F.count_if(strict_failure(F.col("_a")) | strict_failure(F.col("_b")) | strict_failure(F.col("_c"))).alias("strict_failures"),
+    before = content_checksum(targets).first()
+    # Each run is written before the next starts, so that none is taken from another's results.
+    first, again, mixed = (
+        materialize(predict(rows).select("id", F.col("prediction").alias(name)), "stability-run")
+        for rows, name in ((targets, "_a"), (targets, "_b"), (shuffled(targets, seed), "_c"))
     )
-    after = content_checksum(targets)
-    unchanged = (before.select("n").scalar() == after.select("n").scalar()) & (
-        before.select("h").scalar() == after.select("h").scalar()
-    )
-    n_rows = targets.select(F.count(F.lit(1))).scalar()
-    return counts.select(
-        n_rows.alias("n_rows"),
-        F.col("n_repeat_mismatch").cast("bigint"),
-        F.col("n_shuffle_mismatch").cast("bigint"),
-        F.col("strict_failures").cast("bigint"),
-        F.coalesce(unchanged, F.lit(True)).alias("input_unchanged"),
+    after = content_checksum(targets).first()
+    runs = first.join(again, "id", "full_outer").join(mixed, "id", "full_outer")
+    return runs.agg(
+        F.lit(before["n"]).cast("bigint").alias("n_rows"),
+        F.count_if(mismatch(F.col("_a"), F.col("_b"))).cast("bigint").alias("n_repeat_mismatch"),
+        F.count_if(mismatch(F.col("_a"), F.col("_c"))).cast("bigint").alias("n_shuffle_mismatch"),
+        F.count_if(strict_failure(F.col("_a")) | strict_failure(F.col("_b")) | strict_failure(F.col("_c"))).cast("bigint").alias("strict_failures"),
+        F.lit(before == after).alias("input_unchanged"),
     )
 
 
 def prediction_check(rows: DataFrame, predictions: DataFrame) -> DataFrame:
     """Strict check of one forecaster's output on ``rows``: coverage and invalid values; one row."""
-    matched = rows.select("id").join(predictions.select("id", "prediction"), "id", "left")
+    matched = rows.select("id").join(predictions.select("id", "prediction", F.lit(True).alias("found")), "id", "left")
     out = matched.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("prediction").isNotNull()).alias("n_predictions"),
-        F.count_if(strict_failure(F.col("prediction"))).alias("strict_failures"),
+        F.count("found").alias("n_predictions"),
+        F.count_if(F.col("found") & strict_failure(F.col("prediction"))).alias("strict_failures"),
     )
     return out.withColumn(
         "passes", (F.col("n_predictions") == F.col("n_rows")) & (F.col("strict_failures") == 0)

@@ -104,11 +104,19 @@ def build_parts(rides: DataFrame, options: BuildOptions = BuildOptions()) -> Bui
     return BuildParts(keyed, demand, station_dimension(keyed), city_hour_weather(keyed), grid)
 
 
+def require_unique(right: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``right`` written once; stops the build if a key repeats, since its join would multiply rows."""
+    right = materialize(right, name)
+    if not right.groupBy(*keys).count().filter("count > 1").isEmpty():
+        raise ValueError(f"{name}: repeated values of {', '.join(keys)}")
+    return right
+
+
 def labelled_panel(parts: BuildParts) -> DataFrame:
     """Numbered grid rows with raw ids, station and city-hour attributes and demand."""
     numbered = stable_ids(parts.grid)
-    stations = parts.stations
-    city_hours = parts.city_hours.select(CITY_KEY, HOUR_START, *CITY_HOUR_COLUMNS)
+    stations = require_unique(parts.stations, STATION_KEYS, "stations")
+    city_hours = require_unique(parts.city_hours.select(CITY_KEY, HOUR_START, *CITY_HOUR_COLUMNS), [CITY_KEY, HOUR_START], "city-hours")
     panel = numbered.join(stations, STATION_KEYS, "left").join(city_hours, [CITY_KEY, HOUR_START], "left")
     return panel.withColumns(
         {

@@ -6,6 +6,7 @@ validate all submitted models in one pass and score only the passing ones.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,14 +20,16 @@ from ridecast.operators.dimensions import first_non_null
 from ridecast.operators.features import cyclical_features as cyclical_of
 from ridecast.operators.features import inference_features as inference_of
 from ridecast.operators.features import keyed_targets
-from ridecast.operators.keys import keyed_rides
+from ridecast.operators.keys import invalid_hour_rides, keyed_rides
 from ridecast.operators.panel import grid_active, hourly_demand
 from ridecast.operators.weather import backfill_weather, weather_feed_latest as latest_of
 from ridecast.plans.dataset import BuildOptions, build_eval_set, build_parts, join_cardinality, write_eval_set
 from ridecast.plans.panels import fitted_baseline, target_keys
 from ridecast.session import materialize, work_path
 from ridecast.sources.sinks import write_single_file, write_table
-from ridecast.sources.tables import read_table
+from ridecast.sources.tables import read_stored, read_table
+
+log = logging.getLogger(__name__)
 
 CONSTANT_PREDICTION = 100.0
 TREE_MODEL, BASELINE_MODEL = "gbt_blend_v3", "hist_mean_v1"
@@ -83,7 +86,7 @@ def model_evaluation(spark: SparkSession, root: str, output_dir: str | None = No
     in the failures table and left out; the job stops if every model fails.
     """
     targets, labels, forecasts = _tables(spark, root)
-    audits.require_safe_targets(spark, targets, labels)
+    audits.require_safe_targets(spark, read_stored(spark, root, "target_rows"), read_stored(spark, root, "target_labels"))
     audits.require_same_ids(targets, labels)
     checks = materialize(scoring.forecast_checks(forecasts, targets), "forecast-checks")
     if checks.filter("passes_lenient").limit(1).count() == 0:
@@ -91,8 +94,10 @@ def model_evaluation(spark: SparkSession, root: str, output_dir: str | None = No
     # One row per model.
     passing = forecasts.join(F.broadcast(checks.filter("passes_lenient").select("model")), "model", "left_semi")
     out = output_dir or work_path(spark, "evaluation")
-    write_table(scoring.scored_rows(labels, passing), f"{out}/scored_rows", partition_by=["model"])
-    rows = spark.read.parquet(f"{out}/scored_rows")
+    scored = scoring.scored_rows(labels, passing)
+    write_table(scored, f"{out}/scored_rows", partition_by=["model"])
+    # Folder names would be read as numbers where they look like some.
+    rows = spark.read.schema(scored.schema).parquet(f"{out}/scored_rows")
     board = scoring.leaderboard(scoring.metrics_by_city(rows))
     write_single_file(scoring.failure_report(checks), f"{out}/failures")
     write_single_file(board, f"{out}/leaderboard", fmt="parquet")
@@ -106,8 +111,7 @@ def id_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
-    targets, labels, _ = _tables(spark, root)
-    return audits.leakage_audit(spark, targets, labels)
+    return audits.leakage_audit(spark, read_stored(spark, root, "target_rows"), read_stored(spark, root, "target_labels"))
 
 
 def tune_alpha(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +143,7 @@ def forecast_blend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cyclical_features(spark: SparkSession, root: str) -> DataFrame:
-    return cyclical_of(read_table(spark, root, "target_rows"))
+    return cyclical_of(read_stored(spark, root, "target_rows"))
 
 
 def inference_features(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +172,7 @@ def _drop_mode(mode: str = "active_window") -> BuildOptions:
 def eval_set_build(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Whole build in drop mode; writes targets and labels and returns the labels."""
     rides = read_table(spark, root, "rides")
+    log.info("rides left out for an invalid hour: %d", invalid_hour_rides(rides).count())
     out = output_dir or work_path(spark, "eval-set")
     eval_set = build_eval_set(rides, _drop_mode(), panel_path=f"{out}/labelled_panel")
     write_eval_set(eval_set, f"{out}/targets", f"{out}/labels")

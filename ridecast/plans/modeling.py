@@ -1,10 +1,4 @@
-"""Training and forecasting jobs over a folder of tables.
-
-The query-level boosting settings use fewer rounds than the library default
-(500 rounds at rate 0.05) with a larger step, which reaches a similar
-training error in a fraction of the time; ``learning_curve`` shows the error
-per round so the number can be chosen per data set.
-"""
+"""Training and forecasting jobs over a folder of tables."""
 
 from __future__ import annotations
 
@@ -25,8 +19,6 @@ from ridecast.session import materialize, work_path
 from ridecast.sources.sinks import write_table
 from ridecast.sources.tables import read_table
 
-# Boosting settings of the registered jobs: 60 rounds at rate 0.15, depth 6.
-JOB_TREE_PARAMS = TreeParams(max_iter=60, step_size=0.15, max_depth=6)
 # First hour of the held-out weeks in the backtests.
 HOLDOUT_START = datetime(2026, 2, 9)
 
@@ -41,7 +33,7 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
     return features_of(grid_training(hourly_demand(keyed)), keyed)
 
 
-def train(spark: SparkSession, root: str, params: TreeParams = JOB_TREE_PARAMS, before: datetime | None = None) -> Forecaster:
+def train(spark: SparkSession, root: str, params: TreeParams = TreeParams(), before: datetime | None = None) -> Forecaster:
     """Fit the forecaster on rides; ``before`` keeps only training hours earlier than it."""
     keyed = _keyed(spark, root)
     demand = materialize(hourly_demand(keyed), "hourly-demand")

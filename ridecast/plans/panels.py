@@ -7,6 +7,7 @@ read, unless its description says otherwise.
 
 from __future__ import annotations
 
+import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from ridecast.session import materialize, work_path
 # Active-window grid parameters of the standard build: no buffers, 72-hour minimum.
 BEFORE, AFTER, MIN_HOURS = 0, 0, 72
 
+log = logging.getLogger(__name__)
+
 
 def rides(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rides")
@@ -60,7 +63,9 @@ def rides_time_quarantine(spark: SparkSession, root: str, quarantine_path: str |
     bad = keys.invalid_hour_rides(rides(spark, root)).select("row_seq", "hour_ts", "started_at")
     path = quarantine_path or work_path(spark, "quarantined-rides")
     write_table(bad, path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    log.info("rides with an invalid hour: %d", written.count())
+    return written
 
 
 def rides_typed_load(spark: SparkSession, root: str) -> DataFrame:

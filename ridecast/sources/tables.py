@@ -108,19 +108,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files have, for checks of the files themselves."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_text: tuple[str, ...] = ()) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_text: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """Read a headered CSV as text and convert each declared column.
 
     Columns in ``keep_text`` (such as raw station ids or hour text) stay text so
     that ``101.0`` is not turned into ``101``. Missing-value tokens become null;
     a cell that does not convert becomes null rather than failing the job.
+    Quotes inside quoted cells are doubled. ``multi_line`` allows line breaks
+    inside cells; a file is then read by one task.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').option("multiLine", str(multi_line)).csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

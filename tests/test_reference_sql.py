@@ -24,6 +24,6 @@ def test_job_matches_reference_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["hourly_demand", "grid_active", "baseline_fallback", "metrics_by_city", "weather_feed_latest", "stable_ids"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
-    tables = f"{data_dir}/../odd" if not data_dir.rstrip("/").endswith("testdata") else f"{data_dir}/odd"
+    tables = f"{data_dir}/odd"
     problems = compare(JOBS[name](spark, tables), tables, REFERENCE_SQL[name])
     assert not problems, problems
