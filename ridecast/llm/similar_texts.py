@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import components
@@ -23,6 +23,7 @@ from ridecast.session import materialize
 
 COUNTER_BITS = 22
 COUNTER_BLOCKS = 64
+ID_BUCKETS = 1 << 20
 
 
 def linked_texts(
@@ -52,20 +53,19 @@ def linked_texts(
     members = materialize(members, "prefix-groups")
     posted = prefixes.join(members.filter("id = head").select("id"), "id", "left_semi").select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
 
-    # The member with the fewest rare shingles before a common one is the likeliest centre of those that share it.
-    centres = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("lists"), F.min(F.struct("at", "id", "n")).alias("centre")).filter("lists > 1")
-    shared = materialize(posted.join(centres, "shingle").select("shingle", "at", "id", "n", "centre"), "shared-shingles")
-
-    involved = members.join(shared.select(F.col("id").alias("head")).distinct(), "head", "left_semi").select("id")
-    involved = involved.union(members.filter("members > 1").select("id")).distinct()
-    sets = materialize(_sets(texts.join(involved.hint("shuffle_hash"), "id", "left_semi"), width).dropDuplicates(["id"]), "shingle-sets")
+    # Most shingles are in one list only; they go before anything else is done with the rest.
+    several = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("lists")).filter("lists > 1").select("shingle")
+    shared = materialize(posted.join(several, "shingle", "left_semi"), "shared-shingles")
 
     # First each group against one centre and each member against its group's head: this joins most copies.
-    close = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
-    votes = shared.filter((F.col("id") != F.col("centre.id")) & close).groupBy("id", F.col("centre.id").alias("b")).count()
+    # The list with the fewest rare shingles before a common one is the likeliest centre of those that share it.
+    centres = shared.groupBy("shingle").agg(F.min(F.struct("at", "id", "n")).alias("centre"))
+    x, y = shared.alias("x"), centres.alias("y")
+    near = x.join(y, "shingle").filter((F.col("id") != F.col("centre.id")) & _prefixes_meet("x.at", "x.n", "centre.at", "centre.n", percent))
+    votes = near.groupBy("id", F.col("centre.id").alias("b")).count()
     first = votes.groupBy("id").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("id").alias("a"), "b")
-    first = first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")))
-    linked = materialize(_verified(first, sets, percent), "links")
+    first = materialize(first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b"))), "pairs")
+    linked = materialize(_verified(first, texts, width, percent), "links")
     joined = components(linked)
 
     # Then every remaining pair that may link two components.
@@ -75,16 +75,14 @@ def linked_texts(
     inside = inside.select(F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"), "n", "head")
     lists = materialize(lists.union(inside).distinct().join(placed, "head").select("shingle", "at", "n", "id", "component"), "shared-members")
     x, y = lists.alias("x"), lists.alias("y")
-    least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent))
     may_link = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.at") <= F.col("x.n") - least)
-        & (F.col("y.at") <= F.col("y.n") - least)
+        & _prefixes_meet("x.at", "x.n", "y.at", "y.n", percent)
     )
     second = x.join(y, may_link).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    linked = linked.union(materialize(_verified(second, sets, percent), "links"))
+    linked = linked.union(materialize(_verified(materialize(second, "pairs"), texts, width, percent), "links"))
 
     component = F.coalesce("component", "class_id")
     whole = classes.select("n", "digest", F.col("id").alias("class_id")).join(
@@ -95,6 +93,12 @@ def linked_texts(
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _prefixes_meet(x_at: str, x_n: str, y_at: str, y_n: str, percent: int) -> Column:
+    """Whether a shared shingle lies early enough in both sets to be the first one of a linked pair."""
+    least = F.ceil(percent * (F.col(x_n) + F.col(y_n)) / F.lit(100 + percent))
+    return (F.col(x_at) <= F.col(x_n) - least) & (F.col(y_at) <= F.col(y_n) - least)
+
+
 def _digests_and_levels(texts: DataFrame, width: int, bits: int) -> tuple[DataFrame, np.ndarray]:
     """Set size and digest of every text, and how common the shingles of each hash bucket are (in 256 levels).
 
@@ -158,16 +162,26 @@ def _prefixes(texts: DataFrame, levels: np.ndarray, width: int, percent: int) ->
     return texts.mapInPandas(first, "id bigint, n bigint, prefix array<bigint>")
 
 
-def _sets(texts: DataFrame, width: int) -> DataFrame:
+def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of some texts.
+
+    The texts are first thinned by a hash of the id. At most ID_BUCKETS small
+    rows are sent to every task for that, and few other texts are shuffled.
+    """
+
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [x.tobytes() for x in shingle_sets(batch["text"], width)]})
 
-    return texts.mapInPandas(whole, "id bigint, shingles binary")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
+    thinned = texts.withColumn("bucket", bucket).join(F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi")
+    wanted = thinned.select("id", "text").join(ids.hint("shuffle_hash"), "id", "left_semi")
+    return materialize(wanted.mapInPandas(whole, "id bigint, shingles binary").dropDuplicates(["id"]), "shingle-sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar enough, by their whole sets."""
+    sets = _sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), width)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
