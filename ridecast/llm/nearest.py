@@ -20,7 +20,7 @@ from ridecast.session import materialize
 
 LINES = 96
 NEEDED_SHARE = 0.7
-VERIFIED_SHARE = 0.1
+VERIFIED_SHARE = 0.14
 GROWTH = 1.1
 BLOCK_ROWS = 8192
 QUERY_ROWS = 16384
