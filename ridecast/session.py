@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where the tables of ``materialize`` lie.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,13 +64,30 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ridecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 
     Used where a plan feeds several consumers, so the upstream scan and
     shuffles run once; the written table also cuts the lineage, so a lost
-    executor does not force a recomputation from the raw input.
+    executor does not force a recomputation from the raw input. The shuffle
+    files behind it are removed as soon as the table is complete.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
