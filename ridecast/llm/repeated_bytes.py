@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridecast.llm.shingles import BASE, CODES, powers, scramble
-from ridecast.session import materialize
+from ridecast.session import discard, materialize
 
 LENGTH = 200
 SPAN = 96
@@ -82,14 +82,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
                         yield pd.DataFrame({"id": key, "first": first + base, "last": last + base, "near": both[: len(at)], "whole": both[len(at) :]})
 
     found = materialize(texts.mapInPandas(_gathered(scan), SAMPLES), "samples")
-    shared = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("near")
-    shared = materialize(found.join(shared, "near", "left_semi"), "shared-samples")
+    again = found.groupBy("near").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("near")
+    shared = materialize(found.join(again, "near", "left_semi"), "shared-samples")
+    discard(found)
 
     # Stretches that are equal as a whole need no closer look; each distinct one is kept once for comparison with the others.
-    kinds = shared.groupBy("near", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last")).alias("one"))
+    # Equal stretches have the same sampled position, so ``whole`` alone tells them apart.
+    kinds = shared.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("near"), F.min(F.struct("id", "first", "last")).alias("one"))
     kinds = materialize(kinds, "stretches")
     several = kinds.groupBy("near").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("near")
-    unclear = kinds.join(several, "near", "left_semi").select("near", "whole", "one.*")
+    unclear = kinds.join(several, "near", "left_semi").select("whole", "one.*")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -97,20 +99,23 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
                 for x in stretches:
                     data = np.frombuffer(raw, dtype=np.uint8, offset=x["first"], count=x["last"] - x["first"] + length)
                     starts = np.arange(len(data) - length + 1)
-                    yield pd.DataFrame({"near": x["near"], "whole": x["whole"], "place": starts, "string": string_hashes(data, starts, starts + length).view(np.int64)})
+                    yield pd.DataFrame({"whole": x["whole"], "place": starts, "string": string_hashes(data, starts, starts + length).view(np.int64)})
 
-    by_doc = unclear.groupBy("id").agg(F.collect_list(F.struct("near", "whole", "first", "last")).alias("stretches"))
+    by_doc = unclear.groupBy("id").agg(F.collect_list(F.struct("whole", "first", "last")).alias("stretches"))
     opened = texts.join(by_doc.hint("shuffle_hash"), "id").select("raw", "stretches")
-    opened = materialize(opened.mapInPandas(_gathered(strings), "near bigint, whole bigint, place int, string bigint"), "strings")
-    again = opened.groupBy("near", "string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("near", "string")
-    partly = opened.join(again, ["near", "string"], "left_semi").groupBy("near", "whole").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    opened = materialize(opened.mapInPandas(_gathered(strings), "whole bigint, place int, string bigint"), "strings")
+    again = opened.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
+    partly = opened.join(again, "string", "left_semi").groupBy("whole").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    partly = materialize(partly, "repeated-places")
+    discard(opened)
 
-    wholly = shared.join(kinds.filter("n > 1").select("near", "whole"), ["near", "whole"], "left_semi")
+    wholly = shared.join(kinds.filter("n > 1").select("whole"), "whole", "left_semi")
     runs = wholly.select("id", "first", (F.col("last") + length).alias("end"))
-    single = shared.join(kinds.filter("n = 1").select("near", "whole"), ["near", "whole"], "left_semi").join(partly, ["near", "whole"])
+    single = shared.join(kinds.filter("n = 1").select("whole"), "whole", "left_semi").join(partly, "whole")
     places = single.select("id", "first", F.explode("places").alias("place"))
     runs = runs.union(places.select("id", F.col("first") + F.col("place"), F.col("first") + F.col("place") + length))
-    runs = runs.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
+    runs = materialize(runs.groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("runs")), "repeated-runs")
+    discard(shared, kinds, partly)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

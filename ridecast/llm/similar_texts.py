@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.components import components
 from ridecast.llm.shingles import shingle_sets
-from ridecast.session import materialize
+from ridecast.session import discard, materialize
 
 COUNTER_BITS = 22
 COUNTER_BLOCKS = 64
@@ -64,8 +64,8 @@ def linked_texts(
     near = x.join(y, "shingle").filter((F.col("id") != F.col("centre.id")) & _prefixes_meet("x.at", "x.n", "centre.at", "centre.n", percent))
     votes = near.groupBy("id", F.col("centre.id").alias("b")).count()
     first = votes.groupBy("id").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("id").alias("a"), "b")
-    first = materialize(first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b"))), "pairs")
-    linked = materialize(_verified(first, texts, width, percent), "links")
+    first = first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")))
+    linked = _verified(first, texts, width, percent)
     joined = components(linked)
 
     # Then every remaining pair that may link two components.
@@ -74,6 +74,7 @@ def linked_texts(
     inside = members.filter("members > 1 and id = head").select("head").join(prefixes.withColumnRenamed("id", "head"), "head")
     inside = inside.select(F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"), "n", "head")
     lists = materialize(lists.union(inside).distinct().join(placed, "head").select("shingle", "at", "n", "id", "component"), "shared-members")
+    discard(prefixes, members, shared)
     x, y = lists.alias("x"), lists.alias("y")
     may_link = (
         (F.col("x.shingle") == F.col("y.shingle"))
@@ -82,7 +83,7 @@ def linked_texts(
         & _prefixes_meet("x.at", "x.n", "y.at", "y.n", percent)
     )
     second = x.join(y, may_link).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    linked = linked.union(materialize(_verified(materialize(second, "pairs"), texts, width, percent), "links"))
+    linked = linked.union(_verified(second, texts, width, percent))
 
     component = F.coalesce("component", "class_id")
     whole = classes.select("n", "digest", F.col("id").alias("class_id")).join(
@@ -181,6 +182,7 @@ def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar enough, by their whole sets."""
+    pairs = materialize(pairs, "pairs")
     sets = _sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), width)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,4 +197,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInPandas(compare, "a bigint, b bigint")
+    linked = pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInPandas(compare, "a bigint, b bigint")
+    linked = materialize(linked, "links")
+    discard(pairs, sets)
+    return linked
