@@ -113,8 +113,8 @@ def latest_rows(panel: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
     """The ``n`` most recent rows by hour, ties in the boundary hour broken by city then station.
 
     Rows are counted per hour (one row per hour), a running total from the
-    latest hour finds the boundary hour, and only that hour's rows are
-    numbered, with distributed prefix offsets.
+    latest hour finds the boundary hour. Later hours are a plain filter on the
+    panel; only the boundary hour's rows are numbered, with prefix offsets.
     """
     if n < 0:
         raise ValueError("n must not be negative")
@@ -124,12 +124,12 @@ def latest_rows(panel: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
     totals = per_hour.withColumn("_through", F.sum("_count").over(newest_first)).withColumn(
         "_before", F.col("_through") - F.col("_count")
     )
-    taken = totals.filter(F.col("_before") < n).select(
-        HOUR_START, F.least(F.col("_count"), F.lit(n) - F.col("_before")).alias("_take"), "_count"
-    )
-    marked = panel.join(taken, HOUR_START)
-    whole_hours = marked.filter(F.col("_take") == F.col("_count")).select(*panel.columns)
-    boundary = marked.filter(F.col("_take") < F.col("_count"))
-    ranked = prefix_offsets(boundary, [CITY_KEY, STATION_KEY], None, "_pos")
-    partial = ranked.filter(F.col("_pos") < F.col("_take")).select(*panel.columns)
-    return whole_hours.unionByName(partial).select(*panel.columns)
+    # The oldest hour of which rows are taken, and how many of them.
+    oldest = totals.filter(F.col("_before") < n).orderBy(HOUR_START).select(F.col(HOUR_START).cast("string"), F.lit(n) - F.col("_before"), "_count").first()
+    if oldest is None:
+        return panel.filter(F.lit(False))
+    hour, take, available = F.lit(oldest[0]).cast("timestamp_ntz"), oldest[1], oldest[2]
+    if take >= available:
+        return panel.filter(F.col(HOUR_START) >= hour)
+    ranked = prefix_offsets(panel.filter(F.col(HOUR_START) == hour), [CITY_KEY, STATION_KEY], None, "_pos")
+    return panel.filter(F.col(HOUR_START) > hour).unionByName(ranked.filter(F.col("_pos") < take).drop("_pos"))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
 from ridecast.functions.calendar import hour_of, weekday_of
 from ridecast.functions.keys import add_station_key, city_key
-from ridecast.operators import dimensions, keys, panel, sampling
+from ridecast.operators import dimensions, export_quality, keys, panel, sampling
 from ridecast.operators.baseline import Baseline, with_hour_weekday
 from ridecast.operators.baseline import baseline_tables as fit_tables
-from ridecast.sources.tables import read_table
+from ridecast.operators.weather import weather_feed_latest
+from ridecast.sources.tables import SCHEMAS, read_table
 from ridecast.sources.sinks import write_table
 from ridecast.session import materialize, work_path
 
@@ -221,3 +222,24 @@ def holiday_calendar_conflicts(spark: SparkSession, root: str) -> DataFrame:
     calendar = dimensions.hour_calendar(keyed).select(HOUR_START, F.col("holiday").alias("training_holiday"))
     return per_hour.join(calendar, HOUR_START, "left").select(HOUR_START, "holiday_cities", "other_cities", "training_holiday")
 
+
+
+def repeated_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rides delivered more than once, per station, and their share of its demand."""
+    columns = [c for c in SCHEMAS["rides"].names if c != "row_seq"]
+    return export_quality.repeated_deliveries(valid_rides(spark, root), columns)
+
+
+def station_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """When each station opened and closed, judged by its rides."""
+    return export_quality.station_lifetimes(materialize(demand_of(spark, root), "hourly-demand"))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How far behind late rides arrive in the export, per city: how long a stream must wait."""
+    return export_quality.late_arrivals(valid_rides(spark, root))
+
+
+def weather_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the rides' weather the external feed has, and how often the two differ."""
+    return export_quality.weather_coverage(city_hour_weather(spark, root), weather_feed_latest(read_table(spark, root, "weather_hours")))

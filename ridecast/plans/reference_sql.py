@@ -410,3 +410,46 @@ REFERENCE_SQL["join_cardinality_audit"] = (
 SELECT join_name, (SELECT count(*) FROM capped) AS grid_rows, duplicate_right_keys, output_rows,
   duplicate_right_keys = 0 AND output_rows = (SELECT count(*) FROM capped) AS passes FROM parts"""
 )
+
+_HOURS_BETWEEN = "CAST(epoch({b}) - epoch({a}) AS BIGINT) // 3600"
+_DIFFERS = " OR ".join(f"coalesce(r.{c} <> f.{c}, false)" for c in _WEATHER)
+_ONE_SIDED = " OR ".join(f"(r.{c} IS NULL) <> (f.{c} IS NULL)" for c in _WEATHER)
+
+REFERENCE_SQL |= {
+    "repeated_delivery_audit": _BASE
+    + f""", copies AS (
+  SELECT city_key, station_key, row_number() OVER (PARTITION BY {", ".join(c for c in _RIDE_COLUMNS if c != "row_seq")} ORDER BY row_seq) > 1 AS again FROM valid
+)
+SELECT city_key, station_key, count(*) AS demand, count(*) FILTER (again) AS repeated_rides,
+  count(*) FILTER (again) / count(*) AS repeated_share FROM copies GROUP BY ALL""",
+    "station_lifetimes": _BASE
+    + f""", gaps AS (
+  SELECT *, {_HOURS_BETWEEN.format(a="lag(target_hour_start) OVER (PARTITION BY city_key, station_key ORDER BY target_hour_start)", b="target_hour_start")} AS gap FROM demand
+), silent AS (
+  SELECT a.city_key, a.station_key, a.first_hour, a.last_hour, b.city_first, b.city_last, coalesce(max(gap), 0) AS longest
+  FROM gaps JOIN activity a USING (city_key, station_key) JOIN bounds b USING (city_key) GROUP BY ALL
+), judged AS (
+  SELECT *, {_HOURS_BETWEEN.format(a="city_first", b="first_hour")} > longest AS opened, {_HOURS_BETWEEN.format(a="last_hour", b="city_last")} > longest AS closed FROM silent
+)
+SELECT city_key, station_key, first_hour, last_hour, longest AS longest_gap_hours,
+  CASE WHEN opened THEN CAST(first_hour AS DATE) END AS opened_on, CASE WHEN closed THEN CAST(last_hour AS DATE) END AS closed_on,
+  {_HOURS_BETWEEN.format(a="CASE WHEN opened THEN first_hour ELSE city_first END", b="CASE WHEN closed THEN last_hour ELSE city_last END")} + 1 AS open_hours
+FROM judged""",
+    "late_arrival_profile": _BASE
+    + f""", so_far AS (
+  SELECT city_key, target_hour_start, max(target_hour_start) OVER (ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM valid
+), delays AS (SELECT city_key, {_HOURS_BETWEEN.format(a="target_hour_start", b="latest")} AS behind FROM so_far),
+late AS (
+  SELECT city_key, behind, row_number() OVER (PARTITION BY city_key ORDER BY behind) AS nth, count(*) OVER (PARTITION BY city_key) AS n FROM delays WHERE behind > 0
+), late_by_city AS (
+  SELECT city_key, count(*) AS late_rides, avg(behind) AS mean_hours, min(behind) FILTER (100 * nth >= 50 * n) AS median_hours,
+    min(behind) FILTER (100 * nth >= 95 * n) AS p95_hours, max(behind) AS max_hours FROM late GROUP BY ALL
+)
+SELECT city_key, r.rides, coalesce(late_rides, 0) AS late_rides, coalesce(late_rides, 0) / r.rides AS late_share, mean_hours, median_hours, p95_hours, max_hours
+FROM (SELECT city_key, count(*) AS rides FROM valid GROUP BY ALL) r LEFT JOIN late_by_city USING (city_key)""",
+    "weather_feed_coverage": _with(KEYED, STATION_DIM, _LATEST_FEED_BODY)
+    + f"""SELECT r.city_key, count(*) AS ride_hours, count(f.observed_at) AS covered_hours, count(f.observed_at) / count(*) AS covered_share,
+  count(*) FILTER ({_DIFFERS}) AS differing_hours, count(*) FILTER ({_DIFFERS}) / nullif(count(f.observed_at), 0) AS differing_share,
+  count(*) FILTER (f.observed_at IS NOT NULL AND ({_ONE_SIDED})) AS one_sided_hours
+FROM city_hour_dim r LEFT JOIN latest f ON f.city = r.city_key AND f.observed_at = r.target_hour_start GROUP BY ALL""",
+}
