@@ -17,7 +17,7 @@ from ridecast.functions.keys import add_station_key, city_key
 from ridecast.operators import dimensions, export_quality, keys, panel, sampling
 from ridecast.operators.baseline import Baseline, with_hour_weekday
 from ridecast.operators.baseline import baseline_tables as fit_tables
-from ridecast.operators.weather import weather_feed_latest
+from ridecast.operators.weather import weather_feed_latest as latest_of
 from ridecast.sources.tables import SCHEMAS, read_table
 from ridecast.sources.sinks import write_table
 from ridecast.session import materialize, work_path
@@ -242,4 +242,4 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of the rides' weather the external feed has, and how often the two differ."""
-    return export_quality.weather_coverage(city_hour_weather(spark, root), weather_feed_latest(read_table(spark, root, "weather_hours")))
+    return export_quality.weather_coverage(city_hour_weather(spark, root), latest_of(read_table(spark, root, "weather_hours")))
