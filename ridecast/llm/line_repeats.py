@@ -18,8 +18,10 @@ WINDOWS = "id string, fingerprint bigint, passage binary, first int, last int"
 
 
 def passages(text: str | None, least_words: int) -> list[tuple[int, bytes, int, int]]:
-    """The shortest runs of lines with ``least_words`` words from each line on: ``(fingerprint, passage, first, last)``.
+    """The shortest runs of lines with ``least_words`` words from each line on and up to each line: ``(fingerprint, passage, first, last)``.
 
+    Together these cover every line of any longer run, whatever the lengths of
+    its lines: near its end, the runs up to a line do, elsewhere those from a line on.
     The fingerprint is the smallest line hash in the run, so equal runs have
     equal fingerprints. Blank lines are passed over; lines are compared
     without white space at either end.
@@ -27,11 +29,12 @@ def passages(text: str | None, least_words: int) -> list[tuple[int, bytes, int,
     lines = [(i, x) for i, x in enumerate((text or "").split("\n")) if x and not x.isspace()]
     hashes = [xxhash.xxh3_64_intdigest(x.strip().encode("utf-8", "surrogatepass")) for _, x in lines]
     through = np.concatenate([[0], np.cumsum([len(x.split()) for _, x in lines])])
-    ends = np.searchsorted(through, through[:-1] + least_words)
+    ends = np.searchsorted(through, through[:-1] + least_words).tolist()
+    starts = (np.searchsorted(through, through[1:] - least_words, side="right") - 1).tolist()
+    runs = {(start, end) for start, end in enumerate(ends) if end <= len(lines)}
+    runs |= {(start, end) for end, start in enumerate(starts, 1) if start >= 0}
     out = []
-    for start, end in enumerate(ends):
-        if end > len(lines):
-            break
+    for start, end in sorted(runs):
         run = hashes[start:end]
         digest = xxhash.xxh3_128_digest(np.array(run, dtype=np.uint64).tobytes())
         out.append((min(run) - 2**63, digest, lines[start][0], lines[end - 1][0]))
@@ -44,8 +47,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     "Earlier" is by id, then by place in the text: the first occurrence stays.
     Each document slides a window of ``least_words`` words over its lines and
     keeps the smallest line hash as fingerprint. Only windows whose fingerprint
-    occurs more than once are compared further. Where several windows in a row
-    match, the match extends over all of their lines, however long it is.
+    occurs more than once are compared further. Windows start at every line and
+    end at every line, so a match extends both ways as far as the lines agree.
 
     Adds ``n_lines`` and ``n_removed_lines`` and replaces the text, keeping
     all other columns (those named ``_id`` or ``gone`` excepted); a document may

@@ -115,6 +115,14 @@ def test_later_copies_of_long_passages_go(spark):
     assert drop_repeated_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_go_up_to_their_first_and_last_line(spark):
+    for lengths in ((60, 15, 15, 15), (15, 15, 15, 60), (15, 60, 15), (20, 20, 20, 5)):
+        passage = [" ".join(f"w{i}x{j}" for j in range(n)) for i, n in enumerate(lengths)]
+        texts = ["\n".join(passage), "\n".join(["Own first line.", *passage, "Own last line."]), "\n".join(passage)]
+        rows = by_id(drop_repeated_lines(frame(spark, texts)))
+        assert [rows[i]["text"] for i in range(3)] == [texts[0], "Own first line.\nOwn last line.", ""]
+
+
 def test_word_count(spark):
     texts = ["a\x0bb\x0cc", None, "  ", "a\xa0b c"]
     assert [r[0] for r in frame(spark, texts).orderBy("doc_id").select(word_count(F.col("text"))).collect()] == [3, 0, 0, 2]
