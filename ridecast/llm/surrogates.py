@@ -24,13 +24,42 @@ NAMES = {
     ("female", "cyrillic"): "Алла Анна Вера Галина Дарья Елена Зоя Инна Ирина Лариса Мария Нина Ольга Рита Софья Тамара",
     ("male", "cyrillic"): "Антон Борис Вадим Виктор Глеб Денис Егор Иван Игорь Кирилл Лев Максим Олег Павел Роман Тимур",
 }
+ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
+SPACES = " \u00a0\u202f"
+# What may stand between two digit groups of a phone number, and between any two of its digits.
+GAP = rf"(?:[./-]|[{SPACES}](?!{ADDRESS}))"
+JOINT = rf"(?:[{SPACES}-]?\(|\)?{GAP}?)"
+AREA = r"(?:\((?=\d{2,5}\)))?"
+DATE = r"\d{1,2}[./-]\d{1,2}[./-](?:\d{4}(?!\d)|\d\d(?![./-]?\d))"
+INTERNATIONAL = "|".join(
+    (
+        # Countries with numbers of one length come first, so that a number next to them is not taken in.
+        rf"[17](?:{JOINT}\d){{10}}(?!\d)",
+        rf"3[34](?:{JOINT}\d){{9}}(?!\d)",
+        rf"[1-9]\d{{0,2}}[{SPACES}]?\(0\)(?:{JOINT}\d){{6,11}}(?!\d)",
+        rf"[1-9](?:{JOINT}\d){{7,12}}(?!\d)",
+        r"[1-9]\d{7,14}(?!\d)",
+    )
+)
+NATIONAL = "|".join(
+    (
+        rf"(?<!\d[.,/:-])0[1-9](?:{GAP}?\d\d){{4}}(?!\d)",  # 01 23 45 67 89
+        rf"(?<!\d[.,/:-]){AREA}0[1-9](?:{JOINT}\d){{7,10}}(?!\d)",  # 030/1234567, (020) 7946 0958
+        rf"(?:1{JOINT})?{AREA}[2-9]\d\d\)?{GAP}?[2-9]\d\d{GAP}?\d{{4}}(?!\d)",  # (212)555-0143
+        rf"8{JOINT}[3489](?:{JOINT}\d){{9}}(?!\d)",  # 8 (495) 123-45-67
+        rf"\(\d{{2,5}}\)(?:{JOINT}\d){{6,9}}(?!\d)",  # (11) 91234-5678
+        rf"(?:\d{{3}}{GAP}\d{{2,3}}|\d\d{GAP}\d{{3}})(?:{GAP}\d\d){{2}}(?![./:-]?\d)",  # 91 234 56 78
+        rf"(?<!\d[{SPACES}.,/:-])\d\d(?:{GAP}\d\d){{3}}(?!{GAP}?\d|:\d)",  # 12 34 56 78, but no longer list
+        rf"{AREA}\d{{2,4}}\)?(?!/){GAP}\d{{3,4}}(?:(?!/){GAP})?\d{{3,4}}(?!\d)",  # 912 345 678
+    )
+)
 PATTERNS = {
     "email": r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9_-])(?:(?:sk|pk|ghp|AKIA)[A-Za-z0-9_-]{16,}|[0-9a-fA-F]{32,})(?![A-Za-z0-9_-])",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
+    "address": ADDRESS,
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\+\d{8,14}(?!\d)",
+    "card": r"(?<![\d+])(?!00\d{11,13}(?!\d))\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "phone": rf"(?<![\d+])(?=[+(\d])(?:(?:\+|00)(?:{INTERNATIONAL})|(?!{DATE})(?:{NATIONAL}))",
     "name": rf"(?<!\w)(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? (?:[^\W\d_a-zа-я][^\W\d_]+)(?: [^\W\d_a-zа-я][^\W\d_]+)?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))

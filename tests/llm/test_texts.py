@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridecast.llm.expressions import word_count
 from ridecast.llm.line_repeats import drop_repeated_lines
 from ridecast.llm.line_rules import clean_lines, text_statistics
-from ridecast.llm.surrogates import replace_entities
+from ridecast.llm.surrogates import entities, replace_entities
 from ridecast.llm.token_counts import count_tokens
 from ridecast.llm.tokenizing import TextEncoder
 
@@ -93,6 +93,16 @@ def test_entities_get_distinct_stand_ins_of_the_same_form(spark):
     assert rows[2]["text"].startswith("Mrs ") and " met Herr " in rows[2]["text"] and "Smith" not in rows[2]["text"]
 
 
+def test_phone_numbers_of_several_countries_are_found_whole():
+    # All numbers are made up for the test.
+    phones = "01 23 45 67 89|01.23.45.67.89|0123456789|+33 1 23 45 67 89|0033 1 23 45 67 89|(212)555-0143|1-800-555-0143|2125550143"
+    phones += "|+1 (212) 555-0143|030/1234567|+49 (0)151 12345678|(020) 7946 0958|91 234 56 78|912 345 678|8 (495) 123-45-67|+45 12 34 56 78"
+    for phone in phones.split("|"):
+        assert [(m.lastgroup, m[0]) for m in entities(f"Call ({phone}), or {phone}.")] == [("phone", phone)] * 2
+    for other in ("2024-01-15 10:30", "15.01.2024 10:30", "01/02/24 10:30", "1990-2000", "1 000 000", "0.123456789", "12 15 18 20 22 25"):
+        assert not list(entities(other))
+
+
 def test_stand_ins_stay_apart_where_there_is_little_room(spark):
     from ridecast.llm.surrogates import _distinct_stand_ins
 
