@@ -1,7 +1,7 @@
 """Replacing personal data and secrets by keyed stand-ins of the same kind and form.
 
-A value always gets the same stand-in, so references across documents keep
-together, and two values never share one, so they stay apart.
+A value always gets the same stand-in, however it is written, so references
+across documents keep together, and two values never share one, so they stay apart.
 """
 
 from __future__ import annotations
@@ -66,6 +66,9 @@ ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTE
 # A line without a digit, "@" or title holds no entity; Spark makes this test before any row goes to Python.
 MAY_HOLD_ENTITY = rf"[0-9@]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b"
 HINT = re.compile(MAY_HOLD_ENTITY)
+DIALLED_BEFORE = re.compile(
+    r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[1-9]\d\d)0?|0|[18](?=\d{10}$))(?=\d{4})"
+)
 TITLES = {**dict.fromkeys(FEMALE_TITLES, "female"), **dict.fromkeys(MALE_TITLES, "male")}
 MOST_TRIES = 50
 
@@ -77,14 +80,47 @@ def entities(text: str) -> Iterator[re.Match]:
             yield from ENTITY.finditer(line)
 
 
+def named(kind: str, mention: str) -> list[tuple[str, str]]:
+    """What a mention names, however it is written: ``(kind, value)`` of each of its parts.
+
+    Numbers are their digits, those of phones without country code and the 0, 1
+    or 8 dialled before an area code. Names fall into given names, by gender, and
+    a family name; the title is no part of them. Case counts in secrets only.
+    """
+    if kind in ("card", "social", "phone"):
+        digits = "".join(c for c in mention if c.isdigit())
+        return [(kind, DIALLED_BEFORE.sub("", "+" * mention.startswith("+") + digits) if kind == "phone" else digits)]
+    if kind == "name":
+        title, *given, family = mention.split(" ")
+        script = "cyrillic" if re.search("[А-Яа-я]", family) else "latin"
+        return [*((f"{TITLES[title.rstrip('.')]} {script}", x.lower()) for x in given), (f"family {script}", family.lower())]
+    return [(kind, mention.lower() if kind == "email" else mention)]
+
+
+def written_like(kind: str, mention: str, stand_ins: list[str]) -> str:
+    """The stand-ins of a mention's parts with its title, separators, prefixes and capitals."""
+    if kind == "name":
+        title, *parts = mention.split(" ")
+        return " ".join([title, *(new.upper() if old.isupper() else new.title() for old, new in zip(parts, stand_ins, strict=True))])
+    new = stand_ins[0]
+    if kind in ("card", "social", "phone"):
+        places = [i for i, c in enumerate(mention) if c.isdigit()][-len(new) :]
+        out = list(mention)
+        for i, c in zip(places, new, strict=True):
+            out[i] = c
+        return "".join(out)
+    return new.upper() if kind == "email" and mention.isupper() else new
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The stand-in of one value: letters and digits are drawn anew, all else keeps its place.
 
     E-mail domains end in ``.example``, numbers of an address stay below 255,
     card numbers keep their first digit and whether their check digit is right,
-    and names keep their title, script and number of parts.
+    and names keep their script and gender. Names grow with every attempt, so
+    there is room for any number of them.
     """
-    drawn = hashlib.shake_256(key + f"|{kind}|{attempt}|{value}".encode("utf-8", "surrogatepass")).digest(len(value) + 16)
+    drawn = hashlib.shake_256(key + f"|{kind}|{attempt}|{value}".encode("utf-8", "surrogatepass")).digest(len(value) + 16 + attempt)
 
     def redraw(text: str, at: int = 0) -> str:
         out = []
@@ -103,21 +139,18 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{redraw(user)}@{redraw(domain.rpartition('.')[0], len(user))}.example"
     if kind == "address":
         return ".".join(str(1 + x % 254) for x in drawn[:4])
-    if kind == "phone" and value.startswith("+"):
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + redraw(value[len(country) :])
     if kind == "card":
-        new = value[0] + redraw(value[1:])
-        last = max(i for i, c in enumerate(new) if c.isdigit())
+        new = value[0] + redraw(value[1:-1])
         right = _luhn(value)
-        return next(x for x in (new[:last] + str(d) + new[last + 1 :] for d in range(10)) if _luhn(x) == right)
-    if kind == "name":
-        title, *parts = value.split(" ")
-        script = "cyrillic" if re.search("[А-Яа-я]", "".join(parts)) else "latin"
-        names = NAMES[TITLES[title.rstrip(".")], script].split()
-        # The last part is drawn letter by letter: a few names could not keep many people apart.
-        ending = "".join("аеиоу"[x % 5] + "внрлм"[x // 5 % 5] if script == "cyrillic" else "aeiou"[x % 5] + "nrlmt"[x // 5 % 5] for x in drawn[2:6])
-        return " ".join([title, *[names[x % len(names)] for x, _ in zip(drawn, parts[:-1], strict=False)], ending.capitalize()])
+        return next(x for x in (new + str(d) for d in range(10)) if _luhn(x) == right)
+    who, _, script = kind.partition(" ")
+    if who == "family":
+        # Drawn letter by letter: a few names could not keep many people apart.
+        vowels, consonants = ("аеиоу", "внрлм") if script == "cyrillic" else ("aeiou", "nrlmt")
+        return "".join(vowels[x % 5] + consonants[x // 5 % 5] for x in drawn[: 4 + attempt])
+    if script:
+        names = NAMES[who, script].lower().split()
+        return "-".join(names[x % len(names)] for x in drawn[: 1 + attempt])
     return redraw(value)
 
 
@@ -130,7 +163,7 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
     """Replace e-mail and network addresses, phone, card and social security numbers, secrets and titled names.
 
     Returns all columns, with the text changed and ``n_replaced`` added.
-    Stand-ins depend on ``key`` and the value alone. If two values would get
+    Stand-ins depend on ``key`` and the value alone, not on how it is written. If two values would get
     the same one, or one that occurs as a value itself, the later is drawn
     again until all differ. Texts without an entity, empty and null texts
     come back unchanged. Rows may repeat.
@@ -140,22 +173,32 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(x, i, m.lastgroup, m[0]) for x, text in zip(batch["digest"], batch["text"], strict=True) for i, m in enumerate(entities(text))]
-            yield pd.DataFrame(found, columns=["digest", "nth", "kind", "value"])
+            found = [
+                (x, i, part, *value)
+                for x, text in zip(batch["digest"], batch["text"], strict=True)
+                for i, m in enumerate(entities(text))
+                for part, value in enumerate(named(m.lastgroup, m[0]))
+            ]
+            yield pd.DataFrame(found, columns=["digest", "nth", "part", "kind", "value"])
 
     texts = docs.filter(may_hold).select(digest.alias("digest"), F.col(text_col).alias("text"))
-    mentions = texts.mapInPandas(find, "digest binary, nth int, kind string, value string").distinct()
+    mentions = texts.mapInPandas(find, "digest binary, nth int, part int, kind string, value string").distinct()
     mentions = materialize(mentions, "entity-mentions")
     stand_ins = _distinct_stand_ins(mentions.select("kind", "value").distinct(), key)
-    in_order = F.sort_array(F.collect_list(F.struct("nth", "stand_in")))["stand_in"]
-    replacements = mentions.join(stand_ins, ["kind", "value"]).groupBy("digest").agg(in_order.alias("_stand_ins"))
+    in_order = F.sort_array(F.collect_list(F.struct("nth", "part", "stand_in")))["stand_in"]
+    replacements = mentions.join(stand_ins, ["kind", "value"]).groupBy("digest")
+    replacements = replacements.agg(in_order.alias("_stand_ins"), (F.max("nth") + 1).alias("_n"))
 
     @F.pandas_udf("string")
     def replace(text: pd.Series, stand_ins: pd.Series) -> pd.Series:
         rows = []
         for x, new in zip(text, stand_ins, strict=True):
             new = iter(new)
-            lines = [ENTITY.sub(lambda m, new=new: next(new), line) if HINT.search(line) else line for line in x.split("\n")]
+
+            def stand_in(m: re.Match, new: Iterator[str] = new) -> str:
+                return written_like(m.lastgroup, m[0], [next(new) for _ in named(m.lastgroup, m[0])])
+
+            lines = [ENTITY.sub(stand_in, line) if HINT.search(line) else line for line in x.split("\n")]
             rows.append("\n".join(lines))
         return pd.Series(rows)
 
@@ -163,12 +206,12 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
         replacements.withColumnRenamed("digest", "digest_").hint("shuffle_hash"), "digest_", "left"
     )
     none = F.array().cast("array<string>")
-    hit = hit.withColumns({"n_replaced": F.size(F.coalesce("_stand_ins", none)), text_col: replace(text_col, F.coalesce("_stand_ins", none))})
-    return hit.drop("digest_", "_stand_ins").unionByName(docs.filter(~may_hold).withColumn("n_replaced", F.lit(0)))
+    hit = hit.withColumns({"n_replaced": F.coalesce("_n", F.lit(0)), text_col: replace(text_col, F.coalesce("_stand_ins", none))})
+    return hit.drop("digest_", "_stand_ins", "_n").unionByName(docs.filter(~may_hold).withColumn("n_replaced", F.lit(0)))
 
 
 def _distinct_stand_ins(values: DataFrame, key: bytes) -> DataFrame:
-    """``kind``, ``value``, ``stand_in``: no two values share a stand-in, and none is a value that occurs."""
+    """``kind``, ``value``, ``stand_in``: within a kind no two values share a stand-in, and none is a value that occurs."""
     schema = "kind string, value string, attempt int, stand_in string"
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,9 +220,9 @@ def _distinct_stand_ins(values: DataFrame, key: bytes) -> DataFrame:
 
     drawn = materialize(values.withColumn("attempt", F.lit(0)).mapInPandas(draw, schema), "stand-ins")
     for attempt in range(1, MOST_TRIES):
-        owners = drawn.groupBy("stand_in").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
-        shared = drawn.join(owners.filter("n > 1"), "stand_in").filter((F.col("value") != F.col("owner.value")))
-        real = drawn.join(drawn.select(F.col("value").alias("stand_in")).distinct(), "stand_in", "left_semi")
+        owners = drawn.groupBy("kind", "stand_in").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count(F.lit(1)).alias("n"))
+        shared = drawn.join(owners.filter("n > 1"), ["kind", "stand_in"]).filter((F.col("value") != F.col("owner.value")))
+        real = drawn.join(drawn.select("kind", F.col("value").alias("stand_in")).distinct(), ["kind", "stand_in"], "left_semi")
         clashing = materialize(shared.select("kind", "value").union(real.select("kind", "value")).distinct(), "clashes")
         if clashing.isEmpty():
             return drawn.select("kind", "value", "stand_in")

@@ -103,6 +103,25 @@ def test_phone_numbers_of_several_countries_are_found_whole():
         assert not list(entities(other))
 
 
+def test_one_person_or_number_keeps_one_stand_in_however_written(spark):
+    # All values are made up for the test.
+    texts = [
+        "Mr Smith|Mr. Smith|Mr John Smith|Mrs Smith|Mr James Smith|MR",
+        "+33 1 23 45 67 89|01.23.45.67.89|0123456789",
+        "4111 1111 1111 1111|4111-1111-1111-1111|4111111111111111",
+        "Ann.Lee@Mail.test|ann.lee@mail.test",
+    ]
+    rows = by_id(replace_entities(frame(spark, texts), b"key"))
+    assert [rows[i]["n_replaced"] for i in range(4)] == [5, 3, 3, 2]
+    people = rows[0]["text"].split("|")
+    assert len({x.split()[-1] for x in people[:5]}) == 1 and "Smith" not in rows[0]["text"]
+    assert people[1].startswith("Mr. ") and people[2] != people[4]
+    digits = [["".join(filter(str.isdigit, x)) for x in rows[i]["text"].split("|")] for i in (1, 2)]
+    assert len({x[-9:] for x in digits[0]}) == len(set(digits[1])) == 1
+    assert rows[1]["text"].startswith("+33 ") and rows[2]["text"][4] == " "
+    assert len(set(rows[3]["text"].split("|"))) == 1
+
+
 def test_stand_ins_stay_apart_where_there_is_little_room(spark):
     from ridecast.llm.surrogates import _distinct_stand_ins
 
