@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.llm.jobs import SEQUENCE_TOKENS, sized_sources, table, word_tokenizer
+from ridecast.llm.jobs import PACKING_WEIGHTS, SEQUENCE_TOKENS, sized_sources, table, word_tokenizer
 from ridecast.llm.line_repeats import drop_repeated_lines
 from ridecast.llm.line_rules import clean_lines
 from ridecast.llm.mixing import mix
@@ -19,6 +19,7 @@ from ridecast.llm.similar_texts import linked_texts
 from ridecast.session import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+SEQUENCE_DOCUMENTS = 64
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,8 +49,9 @@ def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
-    return pack(token_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """Place the tokens of all documents in training sequences of a limited number of documents."""
+    pieces = token_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS)
+    return pack(pieces, SEQUENCE_TOKENS, max_documents=SEQUENCE_DOCUMENTS, weights=PACKING_WEIGHTS)
 
 
 STAGES = [

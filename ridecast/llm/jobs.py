@@ -21,6 +21,8 @@ from ridecast.operators.sampling import prefix_offsets
 from ridecast.session import materialize, work_path
 
 SEQUENCE_TOKENS = 2048
+# Free room for tokens, documents and attention counts alike in the choice of a sequence.
+PACKING_WEIGHTS = (1.0, 1.0, 1.0)
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -48,7 +50,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document's tokens in as few training sequences as best fit finds."""
-    return pack(token_pieces(table(spark, root, "documents"), word_tokenizer(), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = token_pieces(table(spark, root, "documents"), word_tokenizer(), SEQUENCE_TOKENS)
+    return pack(pieces, SEQUENCE_TOKENS, weights=PACKING_WEIGHTS)
 
 
 def sized_sources(docs: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

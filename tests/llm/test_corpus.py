@@ -112,6 +112,14 @@ def test_packed_pieces_are_whole_and_gapless(spark):
         assert sum(n for _, n in parts) <= 512 and len(parts) <= 6
 
 
+def test_a_training_sequence_holds_a_limited_number_of_documents(spark):
+    from corpus_pipeline import SEQUENCE_DOCUMENTS, sequences
+
+    placed = sequences(spark, frame(spark, ["a few words"] * 200), "").collect()
+    assert len(placed) == 200
+    assert max(Counter(r["sequence_id"] for r in placed).values()) == SEQUENCE_DOCUMENTS
+
+
 def test_longest_rule_wins_and_other_urls_are_classified(spark):
     good = [(f"https://site{i}.test/news/{i}", 0) for i in range(60)]
     bad = [(f"https://casino{i}.test/win/{i}", 1) for i in range(60)]
