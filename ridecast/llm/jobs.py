@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.centroids import cluster, first_by_hash, whole_vectors
+from ridecast.llm.contamination import find_passages, index_texts
 from ridecast.llm.expressions import word_count
 from ridecast.llm.line_repeats import drop_repeated_lines
 from ridecast.llm.line_rules import clean_lines
@@ -24,6 +27,8 @@ SEQUENCE_TOKENS = 2048
 # Free room for tokens, documents and attention counts alike in the choice of a sequence.
 PACKING_WEIGHTS = (1.0, 1.0, 1.0)
 SOURCE_WEIGHTS = (3, 1, 2)
+VECTOR_DIMS, VECTOR_SCALE = 64, 64.0
+CENTROIDS, CENTROID_ROUNDS, CENTROID_SEED = 16, 3, 1
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +105,31 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     return remove_repeated_bytes(table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
+    docs = table(spark, root, "documents")
+    found = find_passages(index_texts(docs), table(spark, root, "benchmark"))
+    return found.select(
+        F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector among sixteen, its distance to the centre, and how tight the clusters are."""
+    vectors = materialize(whole_vectors(table(spark, root, "embeddings"), VECTOR_DIMS, VECTOR_SCALE), "whole-vectors")
+    placed, centroids = cluster(vectors, first_by_hash(vectors, CENTROIDS, CENTROID_SEED), CENTROID_ROUNDS, "vec_id")
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    # One row per centroid.
+    sums = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    total = placed.agg(F.sum("distance")).scalar()
+    return placed.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), "centroid_sha256"
+    )

@@ -45,10 +45,13 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield part
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words start among them (with the end)."""
+def word_hashes(texts: list[bytes], is_space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words start among them (with the end).
+
+    ``is_space`` tells for each of the 256 byte values whether it parts words; a blank must.
+    """
     data = np.frombuffer(b" ".join([*texts, b""]), dtype=np.uint8)
-    space = IS_SPACE[data]
+    space = is_space[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     up, down = powers(BASE, len(data) + 1), powers(pow(BASE, -1, 2**64), len(data) + 1)
