@@ -61,14 +61,13 @@ def prefix_trie(ids: DataFrame, turns: DataFrame, content: Sequence[str] = ("rol
     # Two hashes of 64 bits each, with different seeds, stand for a turn.
     marks = [F.xxhash64(F.lit(seed), *[F.struct(F.col(c).isNull(), F.col(c)) for c in content]).alias(f"mark{seed}") for seed in (1, 2)]
     rows = turns.select(F.col(id_col).cast("bigint").alias("seq"), F.col("depth").cast("int"), *marks, cost.alias("cost"))
-    along = Window.partitionBy("seq").orderBy("depth")
+    whole = Window.partitionBy("seq")
     rows = rows.withColumns(
-        {"root": F.lit(first).cast("bigint"), "path": F.sum("cost").over(along), "ends": F.lead("depth").over(along).isNull().cast("bigint")}
+        {"root": F.lit(first).cast("bigint"), "path": F.sum("cost").over(whole.orderBy("depth")), "length": F.max("depth").over(whole)}
     )
-    rows = materialize(rows, "turn-marks")
-    deepest = rows.agg(F.max("depth")).first()[0] or 0
-    # The first cut is below all turns: it makes equal conversations one.
-    names, nodes = _build(rows, 2 << max(0, deepest - 1).bit_length())
+    rows = materialize(rows.withColumn("ends", (F.col("depth") == F.col("length")).cast("bigint")), "turn-marks")
+    deepest = rows.agg(F.max("depth")).first()[0] or 1
+    names, nodes = _build(rows, 1 << (deepest - 1).bit_length())
 
     last = rows.filter("ends = 1").select("seq", "depth").join(names, ["seq", "depth"])
     ended = ids.join(last, "seq", "left").select(F.coalesce("conv", F.lit(first)).alias("conv"), F.coalesce("depth", F.lit(0)).alias("depth"), "seq")
@@ -79,8 +78,8 @@ def prefix_trie(ids: DataFrame, turns: DataFrame, content: Sequence[str] = ("rol
         ids.agg(F.count("seq")).scalar().alias("ends"), "ended_path", "cost", F.greatest("leaves", F.lit(1)).cast("bigint").alias("leaves"),
     ).filter("conv is not null")
     children = nodes.groupBy(F.col("parent").alias("conv"), (F.col("depth") - 1).alias("depth")).agg(F.count(F.lit(1)).alias("n_children"))
-    whole = nodes.unionByName(top).join(children, ["conv", "depth"], "left").join(digests, ["conv", "depth"], "left")
-    return whole.select(
+    complete = nodes.unionByName(top).join(children, ["conv", "depth"], "left").join(digests, ["conv", "depth"], "left")
+    return complete.select(
         F.col("conv").alias("conv_id"),
         F.col("depth").cast("bigint"),
         F.col("parent").alias("parent_conv_id"),
@@ -107,39 +106,43 @@ def _build(rows: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
             "conv", "depth", F.col("root").alias("parent"), (F.col("path") - F.col("cost")).alias("before"),
             "ends", (F.col("ends") * F.col("path")).alias("ended_path"), "cost", F.lit(1).cast("bigint").alias("leaves"),
         )
-        return materialize(rows.join(found.select(*key, "conv"), key).select("seq", "depth", "conv"), "prefix-names"), nodes
+        return rows.join(found.select(*key, "conv"), key).select("seq", "depth", "conv"), nodes
 
     half = height // 2
     level = (F.col("depth") - 1) % height
-    block = F.floor((F.col("depth") - 1) / height).alias("block")
+    block = F.floor((F.col("depth") - 1) / height).cast("int")
 
+    # Only sequences that go on below the cut are cut; the others already fit into the upper trie.
+    rows = rows.withColumn("block", block)
+    goes_on = F.col("length") > F.col("block") * height + half
     # Order does not matter to the digest of an upper half, since each hash holds the turn's depth.
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "depth", "mark1", "mark2")).alias(f"digest{seed}") for seed in (1, 2)]
-    uppers = rows.filter(level < half).groupBy("root", "seq", block).agg(*digest, F.max("depth").alias("last"), F.sum("ends").alias("ended"))
-    key = ["root", "block", "digest1", "digest2", "last"]
-    firsts = uppers.groupBy(*key).agg(F.min("seq").alias("first"), F.sum("ended").alias("ended"))
-    cuts = materialize(uppers.drop("ended").join(firsts, key).select("seq", "block", "last", "first", "ended"), "cuts")
-
-    rows = rows.withColumns({"block": block, "lower": level >= half}).join(cuts, ["seq", "block"])
-    kept = rows.filter("lower or seq = first").select(
-        F.when(F.col("lower"), F.col("first")).otherwise(F.col("root")).alias("root"), "seq", "depth", "mark1", "mark2", "cost", "path",
-        F.when(F.col("lower"), F.col("ends")).when(F.col("depth") == F.col("last"), F.col("ended")).otherwise(0).alias("ends"),
-    )
-    kept = materialize(kept, "half-sequences")
+    uppers = rows.filter(goes_on & (level < half)).groupBy("root", "seq", "block").agg(*digest)
+    key = ["root", "block", "digest1", "digest2"]
+    cuts = materialize(uppers.join(uppers.groupBy(*key).agg(F.min("seq").alias("first")), key).select("seq", "block", "first"), "cuts")
+
+    cut = rows.filter(goes_on).join(cuts, ["seq", "block"]).filter((level >= half) | (F.col("seq") == F.col("first")))
+    cut = cut.withColumn("root", F.when(level >= half, F.col("first")).otherwise(F.col("root"))).drop("first")
+    kept = materialize(rows.filter(~goes_on).unionByName(cut).drop("block"), "half-sequences")
     names, nodes = _build(kept, half)
+    names = materialize(names, "prefix-names")
+    upper_names = names.withColumn("block", block).filter(level < half)
 
     # A place where sequences were cut is no leaf once it has a trie below.
-    below = nodes.filter(level == half).groupBy(F.col("parent").alias("seq"), block).agg(*[F.sum(c).alias(c) for c in TOTALS])
-    above = names.withColumn("block", block).filter(level < half).join(below.withColumn("leaves", F.col("leaves") - 1), ["seq", "block"])
+    below = nodes.filter(level == half).groupBy(F.col("parent").alias("seq"), block.alias("block")).agg(*[F.sum(c).alias(c) for c in TOTALS])
+    above = upper_names.join(below.withColumn("leaves", F.col("leaves") - 1), ["seq", "block"])
     grafts = above.groupBy("conv", "depth").agg(*[F.sum(c).alias(f"more_{c}") for c in TOTALS])
-    grown = nodes.join(grafts, ["conv", "depth"], "left").select(
-        "conv", "depth", "parent", "before", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in TOTALS]
+    # A lower trie hangs below the name that its cut prefix got in the upper one.
+    tops = names.filter(level == half - 1).select(F.col("seq").alias("parent"), (F.col("depth") + 1).alias("depth"), F.col("conv").alias("under"))
+    grown = nodes.join(grafts, ["conv", "depth"], "left").join(tops, ["parent", "depth"], "left").select(
+        "conv", "depth", F.coalesce("under", "parent").alias("parent"), "before", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in TOTALS]
     )
     grown = materialize(grown, "prefixes")
-    own = rows.select("seq", "depth", F.when(F.col("lower"), F.col("seq")).otherwise(F.col("first")).alias("as"))
-    named = materialize(own.join(names.withColumnRenamed("seq", "as"), ["as", "depth"]).select("seq", "depth", "conv"), "prefix-names")
-    discard(cuts, kept, names)
-    return named, grown
+    discard(kept)
+
+    # Upper halves that were taken together have the names of the first.
+    others = cuts.filter("seq != first").join(upper_names.withColumnRenamed("seq", "first"), ["first", "block"])
+    return names.union(others.select("seq", "depth", "conv")), grown
 
 
 def _digests(ended: DataFrame) -> DataFrame:
