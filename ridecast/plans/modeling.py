@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
-from ridecast.ml.forecaster import Forecaster, TreeParams, fit_forecaster, learning_curve as curve_of
-from ridecast.operators.dimensions import city_hour_first_weather, first_row_dimension, hour_calendar, station_dimension
+from ridecast.ml.comparison import compare_forecasters as compare
+from ridecast.ml.estimators import BoostedTrees, ConstantModel, HistoricalMean
+from ridecast.ml.forecaster import Forecaster, TreeParams, fit_on_rides, learning_curve as curve_of
+from ridecast.operators.dimensions import city_hour_first_weather, first_row_dimension, hour_calendar
 from ridecast.operators.features import inference_features, training_features as features_of
 from ridecast.operators.keys import keyed_rides
 from ridecast.operators.panel import grid_active, grid_training, hourly_demand
 from ridecast.operators.sampling import DAYTIME_HOURS, filter_target_hours
 from ridecast.operators.audits import mismatch
-from ridecast.session import materialize, work_path
+from ridecast.session import work_path
 from ridecast.sources.sinks import write_table
 from ridecast.sources.tables import read_table
 
 # First hour of the held-out weeks in the backtests.
 HOLDOUT_START = datetime(2026, 2, 9)
+CONSTANT_PREDICTION = 100.0
 
 
 def _keyed(spark: SparkSession, root: str) -> DataFrame:
@@ -35,13 +38,7 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
 
 def train(spark: SparkSession, root: str, params: TreeParams = TreeParams(), before: datetime | None = None) -> Forecaster:
     """Fit the forecaster on rides; ``before`` keeps only training hours earlier than it."""
-    keyed = _keyed(spark, root)
-    demand = materialize(hourly_demand(keyed), "hourly-demand")
-    panel = grid_training(demand)
-    if before is not None:
-        panel = panel.filter(F.col(HOUR_START) < F.lit(before))
-    features = materialize(features_of(panel, keyed), "training-panel-features")
-    return fit_forecaster(features, params, stations=station_dimension(keyed))
+    return fit_on_rides(read_table(spark, root, "rides"), params, before)
 
 
 def model_fit(spark: SparkSession, root: str, artifact_path: str | None = None) -> DataFrame:
@@ -132,3 +129,14 @@ def model_save_load_roundtrip(spark: SparkSession, root: str, artifact_path: str
         n_rows.alias("n_rows"), F.col("n_mismatch").cast("bigint")
     )
 
+
+def compare_forecasters(spark: SparkSession, root: str, params: TreeParams = TreeParams(), failures_path: str | None = None) -> DataFrame:
+    """The constant, the historical means and the boosted trees, fitted and scored side by side on the target rows."""
+    forecasters = {
+        "constant": ConstantModel(CONSTANT_PREDICTION),
+        "baseline": HistoricalMean(),
+        "exact_mean": HistoricalMean(fallback=False),
+        "tree": BoostedTrees(params),
+    }
+    rides, targets, labels = (read_table(spark, root, name) for name in ("rides", "target_rows", "target_labels"))
+    return compare(forecasters, rides, targets, labels, failures_path or work_path(spark, "forecaster-failures"))
