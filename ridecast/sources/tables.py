@@ -3,8 +3,7 @@
 Every table is read with a declared schema, never with inferred types. Parquet
 scans keep column pruning and filter pushdown; CSV files are read as text and
 each column is converted with ``try_cast`` so one bad cell gives a null rather
-than a failed job. Common missing-value tokens (``NA``, ``NaN``, ``null`` ...)
-become null, as a pandas reader would treat them.
+than a failed job.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.columns import STATION_COUNT_ATTRS, STATION_DOUBLE_ATTRS, WEATHER
+from ridecast.sources.csv_records import read_header, read_records
 
 _STATION_FIELDS = [T.StructField(c, T.DoubleType()) for c in STATION_DOUBLE_ATTRS] + [
     T.StructField(c, T.LongType()) for c in STATION_COUNT_ATTRS
@@ -95,7 +95,28 @@ SCHEMAS = {
     "forecasts": FORECASTS_SCHEMA,
 }
 
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "NaT", "<NA>", "#N/A", "n/a"]
+# Cells that mean "no value" to the tools that write these exports.
+MISSING_TOKENS = [
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+]
 
 
 def table_path(root: str, name: str) -> str:
@@ -118,16 +139,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_text: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
-    """Read a headered CSV as text and convert each declared column.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV with a header line as text and convert each declared column, found by its name.
 
-    Columns in ``keep_text`` (such as raw station ids or hour text) stay text so
-    that ``101.0`` is not turned into ``101``. Missing-value tokens become null;
-    a cell that does not convert becomes null rather than failing the job.
-    Quotes inside quoted cells are doubled. ``multi_line`` allows line breaks
-    inside cells; a file is then read by one task.
+    Text stays as it is, so that a raw station id ``101.0`` is not turned into
+    ``101``. A cell that is exactly a missing-value token becomes null, quoted
+    or not; so does one that does not convert. Columns that the file lacks are null.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"').option("multiLine", str(multi_line)).csv(path)
+    raw = read_records(spark, path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
@@ -135,8 +154,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_text: tu
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.col(f"`{field.name}`")
-        cleaned = F.when(F.trim(text).isin(MISSING_TOKENS), F.lit(None)).otherwise(text)
-        if field.name in keep_text or isinstance(field.dataType, T.StringType):
+        cleaned = F.when(~text.isin(MISSING_TOKENS), text)
+        if isinstance(field.dataType, T.StringType):
             cols.append(cleaned.alias(field.name))
         elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
             # Integer columns may be written as 3.0 by a float-typed writer.
@@ -152,6 +171,12 @@ def read_rides_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ride export CSV with the declared ride schema.
 
     CSV has no stable row order across a cluster, so the export must carry a
-    ``row_seq`` column; first-value dimensions order by it.
+    ``row_seq`` column; first-value dimensions order by it. Stops if there is
+    no station column, or neither an hour nor a start time.
     """
-    return read_csv(spark, path, RIDES_SCHEMA, keep_text=("start_station_id", "end_station_id", "hour_ts"))
+    present = set(read_header(spark, path))
+    if "start_station_id" not in present:
+        raise ValueError("the ride export has no column start_station_id")
+    if not present & {"hour_ts", "started_at"}:
+        raise ValueError("the ride export has neither hour_ts nor started_at")
+    return read_csv(spark, path, RIDES_SCHEMA)

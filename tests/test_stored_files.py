@@ -45,7 +45,7 @@ def test_odd_station_ids_and_hours(spark):
 
 
 def test_quoted_csv_cells_keep_their_commas_and_quotes(spark, tmp_path):
-    (tmp_path / "rides.csv").write_text('row_seq,holiday_name,city\n1,"the ""big"", day",city 1\n')
+    (tmp_path / "rides.csv").write_text('row_seq,holiday_name,city,start_station_id,hour_ts\n1,"the ""big"", day",city 1,7,\n')
     row = read_rides_csv(spark, str(tmp_path / "rides.csv")).first()
     assert (row["holiday_name"], row["city"]) == ('the "big", day', "city 1")
 
