@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
 from ridecast.functions.calendar import hour_of, weekday_of
 from ridecast.functions.keys import add_station_key, city_key
-from ridecast.operators import dimensions, export_quality, keys, panel, sampling
+from ridecast.operators import dimensions, export_quality, history, keys, panel, sampling
 from ridecast.operators.baseline import Baseline, with_hour_weekday
 from ridecast.operators.baseline import baseline_tables as fit_tables
 from ridecast.operators.weather import weather_feed_latest as latest_of
@@ -185,6 +185,11 @@ def fitted_baseline(spark: SparkSession, root: str) -> Baseline:
     return Baseline.fit(training_grid(spark, root))
 
 
+def past_only_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """The training panel with history features that never contain a row's own demand."""
+    return history.past_only_baseline(materialize(training_grid(spark, root), "training-grid"))
+
+
 def baseline_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Baseline forecast per target row and the level that served it."""
     targets = target_keys(read_table(spark, root, "target_rows")).select("id", CITY_KEY, STATION_KEY, "hour", "weekday")

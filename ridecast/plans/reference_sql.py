@@ -366,6 +366,25 @@ FROM ({_fallback('later')}) GROUP BY city_key)"""
     for cut in ["2026-01-19 00:00:00", "2026-01-26 00:00:00", "2026-02-02 00:00:00", "2026-02-09 00:00:00", "2026-02-16 00:00:00"]
 )
 
+_EARLIER = "avg(demand) OVER (PARTITION BY {keys} ORDER BY target_hour_start RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS {level}"
+_LEVEL_KEYS = {
+    "L1": "city_key, station_key, hour, weekday",
+    "L2": "city_key, station_key, hour",
+    "L3": "city_key, station_key",
+    "L4": "city_key, hour, weekday",
+    "L5": "city_key, hour",
+    "L6": "hour, weekday",
+    "L7": "1",
+}
+REFERENCE_SQL["past_only_baseline"] = (
+    _BASE
+    + "SELECT city_key, station_key, target_hour_start, demand, L3 AS station_mean, CASE "
+    + " ".join(f"WHEN {level} IS NOT NULL THEN '{level}'" for level in _LEVEL_KEYS)
+    + f" END AS level, coalesce({', '.join(_LEVEL_KEYS)}) AS baseline_pred FROM (SELECT *, "
+    + ", ".join(_EARLIER.format(keys=keys, level=level) for level, keys in _LEVEL_KEYS.items())
+    + f" FROM (SELECT *, {_HW} FROM training))"
+)
+
 _RIDE_COLUMNS = [
     "row_seq", "city", "start_station_id", "started_at", "ended_at", "end_station_id", "user_type", "usage_time_minutes",
     "distance_meters", *_WEATHER, "date", "weekday", "weekend", "holiday", "holiday_name", "working_day", *_STATION_ATTRS,
