@@ -46,6 +46,8 @@ def past_only_baseline(panel: DataFrame) -> DataFrame:
     return found.select(*PANEL_KEYS, "demand", F.col("L3").alias("station_mean"), first.alias("level"), F.coalesce(*LEVELS).alias("baseline_pred"))
 
 
-def station_means_so_far(panel: DataFrame) -> DataFrame:
-    """Panel rows with ``station_mean``: the station's mean demand in earlier hours, null in its first."""
-    return panel.withColumn("station_mean", _earlier("demand", F.lit(1), STATION_KEYS))
+def means_so_far(panel: DataFrame) -> DataFrame:
+    """Panel rows with ``station_mean`` and ``city_mean``: mean demand in earlier hours, null in the first."""
+    per_hour = panel.groupBy(CITY_KEY, HOUR_START).agg(F.sum("demand").alias("total"), F.count(F.lit(1)).alias("n"))
+    cities = per_hour.select(CITY_KEY, HOUR_START, _earlier("total", "n", [CITY_KEY]).alias("city_mean"))
+    return panel.withColumn("station_mean", _earlier("demand", F.lit(1), STATION_KEYS)).join(cities, [CITY_KEY, HOUR_START])
