@@ -14,7 +14,7 @@ from ridecast.llm.expressions import let
 from ridecast.session import materialize
 
 LEAST_WORDS = 50
-WINDOWS = "id string, fingerprint bigint, passage binary, first int, last int"
+WINDOWS = "id string, digest bigint, fingerprint bigint, passage binary, first int, last int"
 
 
 def passages(text: str | None, least_words: int) -> list[tuple[int, bytes, int, int]]:
@@ -44,45 +44,56 @@ def passages(text: str | None, least_words: int) -> list[tuple[int, bytes, int,
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Delete runs of whole lines with ``least_words`` words or more that occur earlier in the table.
 
-    "Earlier" is by id, then by place in the text: the first occurrence stays.
+    "Earlier" is by id, then by place in the text: the first occurrence stays, also
+    where a later one in the same text overlaps it.
     Each document slides a window of ``least_words`` words over its lines and
     keeps the smallest line hash as fingerprint. Only windows whose fingerprint
     occurs more than once are compared further. Windows start at every line and
     end at every line, so a match extends both ways as far as the lines agree.
 
     Adds ``n_lines`` and ``n_removed_lines`` and replaces the text, keeping
-    all other columns (those named ``_id`` or ``gone`` excepted); a document may
-    end up empty. Null, empty and short
-    texts come back unchanged. Rows that repeat an id count as one document:
-    they do not make each other repeats.
+    all other columns; a document may end up empty. Null, empty and short
+    texts and rows without an id come back unchanged. Rows with one id and
+    different texts are different documents; rows with one id and one text
+    count once and do not make each other repeats.
     """
     id_text = F.col(id_col).cast("string")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(key, *x) for key, text in zip(batch["id"], batch["text"], strict=True) for x in passages(text, least_words)]
-            yield pd.DataFrame(rows, columns=["id", "fingerprint", "passage", "first", "last"])
+            rows = [(*key, *x) for *key, text in zip(batch["id"], batch["digest"], batch["text"], strict=True) for x in passages(text, least_words)]
+            yield pd.DataFrame(rows, columns=["id", "digest", "fingerprint", "passage", "first", "last"])
 
-    texts = docs.select(id_text.alias("id"), F.col(text_col).alias("text"))
+    # Tells texts with the same id apart.
+    digest = F.xxhash64(text_col)
+    texts = docs.select(id_text.alias("id"), digest.alias("digest"), F.col(text_col).alias("text"))
     windows = materialize(texts.filter("text is not null and id is not null").mapInPandas(scan, WINDOWS), "passages")
     again = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("fingerprint")
     again = materialize(windows.join(again, "fingerprint", "left_semi"), "fingerprinted")
 
     # Ids compare as numbers where they are numbers.
-    place = F.struct(F.col("id").try_cast("bigint").alias("n"), F.col("id"), F.col("first"))
+    place = F.struct(F.col("id").try_cast("bigint").alias("n"), *[F.col(c) for c in ("id", "digest", "first", "last")])
     earliest = again.groupBy("passage").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeats = again.join(earliest, "passage").filter((F.col("id") != F.col("kept.id")) | (F.col("first") != F.col("kept.first")))
-    gone = repeats.select("id", F.explode(F.sequence("first", "last")).alias("line")).groupBy("id").agg(F.collect_set("line").alias("gone"))
-
-    lines = F.split(text_col, "\n")
+    same_text = (F.col("id") == F.col("kept.id")) & (F.col("digest") == F.col("kept.digest"))
+    # In the text of the first occurrence, only lines after it are repeats.
+    start = F.when(same_text, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    repeats = again.join(earliest, "passage").withColumn("start", start).filter("start <= last")
+    gone = repeats.select("id", "digest", F.explode(F.sequence("start", "last")).alias("line"))
+    gone = gone.groupBy("id", "digest").agg(F.collect_set("line").alias("gone"))
+
+    # The documents' own columns stay inside a struct until the end, so that no name can clash.
+    row = "_" * max(map(len, docs.columns)) + "row"
+    text = F.col(f"{row}.`{text_col}`")
+    lines = F.split(text, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     shortened = let(lines, lambda x: F.array_join(F.transform(stay, lambda i: F.get(x, i)), "\n"))
+    whole = docs.select(id_text.alias("id"), digest.alias("digest"), F.struct("*").alias(row))
     # The hint keeps the texts from being sorted for the join.
-    joined = docs.withColumn("_id", id_text).join(gone.withColumnRenamed("id", "_id").hint("shuffle_hash"), "_id", "left")
-    return joined.withColumns(
-        {
-            "n_lines": F.when(F.col(text_col).isNotNull(), F.size(lines)).otherwise(0),
-            "n_removed_lines": F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0),
-            text_col: F.when(F.col("gone").isNotNull(), shortened).otherwise(F.col(text_col)),
-        }
-    ).drop("_id", "gone")
+    joined = whole.join(gone.hint("shuffle_hash"), ["id", "digest"], "left")
+    others = [F.col(f"{row}.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed_lines", text_col)]
+    return joined.select(
+        *others,
+        F.when(F.col("gone").isNotNull(), shortened).otherwise(text).alias(text_col),
+        F.when(text.isNotNull(), F.size(lines)).otherwise(0).alias("n_lines"),
+        F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0).alias("n_removed_lines"),
+    ).select(*[c for c in docs.columns if c not in ("n_lines", "n_removed_lines")], "n_lines", "n_removed_lines")
