@@ -35,16 +35,23 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of every group of similar ones."""
-    first = linked_texts(docs, width=5, percent=80).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one document, that of the smallest id, of every group of similar ones.
+
+    Rows that share an id stay or go together; rows without one stay.
+    """
+    first = linked_texts(docs, width=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.filter("doc_id is not null").join(first.hint("shuffle_hash"), "doc_id", "left_semi")
+    return kept.select(*COLUMNS).union(docs.filter("doc_id is null").select(*COLUMNS))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take every document as often as the target of its source asks for; one row per copy."""
+    """Take every document as often as the target of its source asks for; one row per copy.
+
+    Rows that share an id, or have none, are each taken as often as the one of them that is taken most.
+    """
     sized, targets = sized_sources(docs, ["doc_id"])
-    copies = mix(sized, targets, ["doc_id"]).filter("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies.hint("shuffle_hash"), "doc_id")
+    copies = mix(sized, targets, ["doc_id"]).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = docs.join(copies.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
 
 
