@@ -90,10 +90,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     whole = docs.select(id_text.alias("id"), digest.alias("digest"), F.struct("*").alias(row))
     # The hint keeps the texts from being sorted for the join.
     joined = whole.join(gone.hint("shuffle_hash"), ["id", "digest"], "left")
-    others = [F.col(f"{row}.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed_lines", text_col)]
-    return joined.select(
-        *others,
-        F.when(F.col("gone").isNotNull(), shortened).otherwise(text).alias(text_col),
-        F.when(text.isNotNull(), F.size(lines)).otherwise(0).alias("n_lines"),
-        F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0).alias("n_removed_lines"),
-    ).select(*[c for c in docs.columns if c not in ("n_lines", "n_removed_lines")], "n_lines", "n_removed_lines")
+    added = {
+        text_col: F.when(F.col("gone").isNotNull(), shortened).otherwise(text),
+        "n_lines": F.when(text.isNotNull(), F.size(lines)).otherwise(0),
+        "n_removed_lines": F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0),
+    }
+    out = joined.select(row, *[value.alias(f"{row}_{name}") for name, value in added.items()])
+    return out.select(*[F.col(f"{row}_{c}" if c in added else f"{row}.`{c}`").alias(c) for c in dict.fromkeys([*docs.columns, *added])])
