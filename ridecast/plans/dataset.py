@@ -11,10 +11,11 @@ for both outputs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridecast.columns import (
@@ -28,7 +29,7 @@ from ridecast.columns import (
 )
 from ridecast.functions.calendar import date_of, hour_of, weekday_of
 from ridecast.operators.dimensions import city_hour_weather, station_dimension
-from ridecast.operators.keys import keyed_rides
+from ridecast.operators.keys import keyed_rides, with_keys
 from ridecast.operators.panel import build_grid, hourly_demand
 from ridecast.operators.sampling import (
     DAYTIME_HOURS,
@@ -40,6 +41,8 @@ from ridecast.operators.sampling import (
 )
 from ridecast.session import materialize, work_path
 
+log = logging.getLogger(__name__)
+
 TARGET_COLUMNS = [
     "id",
     HOUR_START,
@@ -96,7 +99,11 @@ def build_parts(rides: DataFrame, options: BuildOptions = BuildOptions()) -> Bui
         raise ValueError("rides need a time column")
     keyed = keyed_rides(rides, on_invalid=options.on_invalid)
     # Sparse demand feeds the grid, the city bounds and the audits: write it once.
-    demand = materialize(hourly_demand(keyed), "hourly-demand")
+    # Rides left out are counted in the same pass.
+    invalid = Observation()
+    counted = with_keys(rides).select(*PANEL_KEYS).observe(invalid, F.count_if(F.col(HOUR_START).isNull()).alias("rides"))
+    demand = materialize(hourly_demand(counted.filter(F.col(HOUR_START).isNotNull())), "hourly-demand")
+    log.info("rides left out for an invalid hour: %d", invalid.get["rides"])
     grid = build_grid(demand, options.grid_mode, options.before, options.after, options.min_hours)
     # The thinned grid is read twice by the hour cap (its distinct hours, then its rows).
     grid = materialize(filter_target_hours(grid, options.keep_hours), "thinned-grid")

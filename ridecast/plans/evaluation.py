@@ -6,7 +6,6 @@ validate all submitted models in one pass and score only the passing ones.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from ridecast.operators.dimensions import first_non_null
 from ridecast.operators.features import cyclical_features as cyclical_of
 from ridecast.operators.features import inference_features as inference_of
 from ridecast.operators.features import keyed_targets
-from ridecast.operators.keys import invalid_hour_rides, keyed_rides
+from ridecast.operators.keys import keyed_rides
 from ridecast.operators.panel import grid_active, hourly_demand
 from ridecast.operators.weather import backfill_weather, weather_feed_latest as latest_of
 from ridecast.plans.dataset import BuildOptions, build_eval_set, build_parts, join_cardinality, write_eval_set
@@ -29,8 +28,6 @@ from ridecast.session import materialize, work_path
 from ridecast.sources.sinks import write_single_file, write_table
 from ridecast.sources.tables import read_stored, read_table
 
-log = logging.getLogger(__name__)
-
 CONSTANT_PREDICTION = 100.0
 TREE_MODEL, BASELINE_MODEL = "gbt_blend_v3", "hist_mean_v1"
 BLEND_ALPHA = 1.0
@@ -172,7 +169,6 @@ def _drop_mode(mode: str = "active_window") -> BuildOptions:
 def eval_set_build(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Whole build in drop mode; writes targets and labels and returns the labels."""
     rides = read_table(spark, root, "rides")
-    log.info("rides left out for an invalid hour: %d", invalid_hour_rides(rides).count())
     out = output_dir or work_path(spark, "eval-set")
     eval_set = build_eval_set(rides, _drop_mode(), panel_path=f"{out}/labelled_panel")
     write_eval_set(eval_set, f"{out}/targets", f"{out}/labels")
@@ -208,10 +204,14 @@ def probe_rows(spark: SparkSession, root: str) -> DataFrame:
     rides = read_table(spark, root, "rides")
     keyed = keyed_rides(rides, on_invalid="drop")
     cols = [*STATION_ATTRS, *WEATHER, "holiday", "holiday_name", "working_day"]
-    groups = first_non_null(keyed, ["city", "start_station_id", HOUR_START], cols)
+    keys = ["city", "start_station_id", HOUR_START]
     order = [F.col("city").asc_nulls_last(), F.col("start_station_id").asc_nulls_last(), F.col(HOUR_START).asc()]
-    # The probe is at most 128 rows by definition: a top-k of the grouped rows.
-    top = groups.orderBy(*order).limit(PROBE_ROWS)
+    # The probe is at most 128 rows by definition. Its keys come first, so that only their rides are aggregated.
+    first = F.broadcast(keyed.select(*keys).distinct().orderBy(*order).limit(PROBE_ROWS)).alias("f")
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}"))
+    top = first_non_null(keyed.alias("r").join(first, same, "left_semi"), keys, cols)
     numbered = top.withColumn("id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
     text = F.date_format(HOUR_START, "yyyy-MM-dd HH:mm:ss")
     wd = F.weekday(HOUR_START).cast("int")
