@@ -4,7 +4,8 @@ Two sets that are similar enough share an element among the first few of
 either, in any fixed order of all elements. With rare elements first these
 prefixes seldom meet by chance. Texts with the same prefix and size form one
 group; groups are matched first, and only members of matching groups are
-compared shingle by shingle.
+compared shingle by shingle. Before that, small histograms of both sets rule
+out most pairs that only have a passage in common, so few texts are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ridecast.session import discard, materialize
 COUNTER_BITS = 22
 COUNTER_BLOCKS = 64
 ID_BUCKETS = 1 << 20
+HISTOGRAM_BINS = 128
 
 
 def linked_texts(
@@ -65,7 +67,7 @@ def linked_texts(
     votes = near.groupBy("id", F.col("centre.id").alias("b")).count()
     first = votes.groupBy("id").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("id").alias("a"), "b")
     first = first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")))
-    linked = _verified(first, texts, width, percent)
+    linked = _verified(first, prefixes, texts, width, percent)
     joined = components(linked)
 
     # Then every remaining pair that may link two components.
@@ -74,7 +76,7 @@ def linked_texts(
     inside = members.filter("members > 1 and id = head").select("head").join(prefixes.withColumnRenamed("id", "head"), "head")
     inside = inside.select(F.get("prefix", F.lit(0)).alias("shingle"), F.lit(0).alias("at"), "n", "head")
     lists = materialize(lists.union(inside).distinct().join(placed, "head").select("shingle", "at", "n", "id", "component"), "shared-members")
-    discard(prefixes, members, shared)
+    discard(members, shared)
     x, y = lists.alias("x"), lists.alias("y")
     may_link = (
         (F.col("x.shingle") == F.col("y.shingle"))
@@ -83,7 +85,8 @@ def linked_texts(
         & _prefixes_meet("x.at", "x.n", "y.at", "y.n", percent)
     )
     second = x.join(y, may_link).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    linked = linked.union(_verified(second, texts, width, percent))
+    linked = linked.union(_verified(second, prefixes, texts, width, percent))
+    discard(prefixes)
 
     component = F.coalesce("component", "class_id")
     whole = classes.select("n", "digest", F.col("id").alias("class_id")).join(
@@ -146,7 +149,10 @@ def _digests_and_levels(texts: DataFrame, width: int, bits: int) -> tuple[DataFr
 
 
 def _prefixes(texts: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``id``, ``n`` and the first ``n - ceil(n * percent / 100) + 1`` shingles, rare ones first."""
+    """``id``, ``n``, the first ``n - ceil(n * percent / 100) + 1`` shingles, rare ones first, and a ``histogram`` of all.
+
+    The histogram counts shingles by hash in HISTOGRAM_BINS bytes, modulo 256.
+    """
     shift = np.uint64(64 - int(np.log2(len(levels))))
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -157,47 +163,63 @@ def _prefixes(texts: DataFrame, levels: np.ndarray, width: int, percent: int) ->
                 n = len(shingles)
                 if n:
                     order = np.argsort(shared.value[shingles >> shift], kind="stable")[: n + (-n * percent // 100) + 1]
-                    rows.append((key, n, shingles[order].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "prefix"])
+                    bins = np.bincount((shingles % np.uint64(HISTOGRAM_BINS)).astype(np.int64), minlength=HISTOGRAM_BINS)
+                    rows.append((key, n, shingles[order].view(np.int64), bins.astype(np.uint8).tobytes()))
+            yield pd.DataFrame(rows, columns=["id", "n", "prefix", "histogram"])
 
-    return texts.mapInPandas(first, "id bigint, n bigint, prefix array<bigint>")
+    return texts.mapInPandas(first, "id bigint, n bigint, prefix array<bigint>, histogram binary")
 
 
-def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of some texts.
+def _may_be_similar(pairs: DataFrame, histograms: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose histograms leave room for enough common shingles.
 
-    The texts are first thinned by a hash of the id. At most ID_BUCKETS small
-    rows are sent to every task for that, and few other texts are shuffled.
+    Two sets differ in at least as many shingles as their histograms do, and
+    similar sets differ in few, so no similar pair is lost.
     """
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [x.tobytes() for x in shingle_sets(batch["text"], width)]})
+            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(-1, HISTOGRAM_BINS) for c in ("x", "y"))
+            # Counts are known modulo 256: the shorter way round is never longer than their true distance.
+            differ = np.abs((x - y).view(np.int8).astype(np.int64)).sum(axis=1)
+            yield batch.loc[(100 + percent) * differ <= (100 - percent) * batch["both"].to_numpy(), ["a", "b"]]
+
+    x = histograms.select(F.col("id").alias("a"), F.col("n").alias("x_n"), F.col("histogram").alias("x"))
+    y = histograms.select(F.col("id").alias("b"), F.col("n").alias("y_n"), F.col("histogram").alias("y"))
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("x_n") + F.col("y_n")).alias("both"))
+    return both.mapInPandas(close, "a bigint, b bigint")
+
 
+def _verified(pairs: DataFrame, histograms: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that are similar enough, by their whole sets.
+
+    The texts are first thinned by a hash of the id. At most ID_BUCKETS small
+    rows are sent to every task for that, and few other texts are shuffled.
+    """
+    pairs = materialize(_may_be_similar(pairs, histograms, percent), "pairs")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("bucket")
     thinned = texts.withColumn("bucket", bucket).join(F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi")
-    wanted = thinned.select("id", "text").join(ids.hint("shuffle_hash"), "id", "left_semi")
-    return materialize(wanted.mapInPandas(whole, "id bigint, shingles binary").dropDuplicates(["id"]), "shingle-sets")
-
+    wanted = thinned.select("id", "text").join(ids.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"])
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar enough, by their whole sets."""
-    pairs = materialize(pairs, "pairs")
-    sets = _sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), width)
+    def sets(ids: pd.Series, texts: pd.Series) -> dict[int, np.ndarray]:
+        # A text that is in many pairs of a batch is taken apart once.
+        once = ~ids.duplicated()
+        return dict(zip(ids[once], shingle_sets(texts[once], width), strict=True))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            x, y = sets(batch["a"], batch["x"]), sets(batch["b"], batch["y"])
             keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                both = len(x) + len(y)
-                common = both - len(np.unique(np.concatenate([x, y])))
+            for a, b in zip(batch["a"], batch["b"], strict=True):
+                both = len(x[a]) + len(y[b])
+                common = both - len(np.union1d(x[a], y[b]))
                 keep.append(100 * common >= percent * (both - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    a = wanted.select(F.col("id").alias("a"), F.col("text").alias("x"))
+    b = wanted.select(F.col("id").alias("b"), F.col("text").alias("y"))
     linked = pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInPandas(compare, "a bigint, b bigint")
     linked = materialize(linked, "links")
-    discard(pairs, sets)
+    discard(pairs)
     return linked
