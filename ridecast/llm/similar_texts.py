@@ -56,14 +56,15 @@ def linked_texts(
     posted = prefixes.join(members.filter("id = head").select("id"), "id", "left_semi").select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
 
     # Most shingles are in one list only; they go before anything else is done with the rest.
-    several = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("lists")).filter("lists > 1").select("shingle")
-    shared = materialize(posted.join(several, "shingle", "left_semi"), "shared-shingles")
+    # The list with the fewest rare shingles before a common one is the likeliest centre of those that share it.
+    # Both uses of the lists read the same shuffle.
+    posted = posted.repartition("shingle")
+    several = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("lists"), F.min(F.struct("at", "id", "n")).alias("centre"))
+    several = several.filter("lists > 1").select("shingle", "centre").hint("merge")
+    shared = materialize(posted.join(several, "shingle"), "shared-shingles")
 
     # First each group against one centre and each member against its group's head: this joins most copies.
-    # The list with the fewest rare shingles before a common one is the likeliest centre of those that share it.
-    centres = shared.groupBy("shingle").agg(F.min(F.struct("at", "id", "n")).alias("centre"))
-    x, y = shared.alias("x"), centres.alias("y")
-    near = x.join(y, "shingle").filter((F.col("id") != F.col("centre.id")) & _prefixes_meet("x.at", "x.n", "centre.at", "centre.n", percent))
+    near = shared.filter((F.col("id") != F.col("centre.id")) & _prefixes_meet("at", "n", "centre.at", "centre.n", percent))
     votes = near.groupBy("id", F.col("centre.id").alias("b")).count()
     first = votes.groupBy("id").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("id").alias("a"), "b")
     first = first.union(members.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")))
