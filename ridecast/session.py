@@ -64,6 +64,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ridecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """The same path in every session that names the same ``spark.checkpoint.dir``, for what later runs use again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/ridecast/{name}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 
