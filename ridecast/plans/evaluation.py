@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridecast.columns import CITY_KEY, HOUR_START, STATION_ATTRS, STATION_KEY, WEATHER
 from ridecast.functions.calendar import weekend_of
 from ridecast.operators import audits, scoring
-from ridecast.operators.baseline import Baseline, with_hour_weekday
+from ridecast.operators.baseline import Baseline, fold_of, with_hour_weekday
 from ridecast.operators.dimensions import first_non_null
 from ridecast.operators.features import cyclical_features as cyclical_of
 from ridecast.operators.features import inference_features as inference_of
@@ -280,16 +280,13 @@ def baseline_backtest(spark: SparkSession, root: str) -> DataFrame:
 def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-origin backtest: for each cut-off, fit on earlier rows and score the next seven days."""
     panel = _active_panel(spark, root)
-    parts = []
-    for cut in WEEKLY_CUTOFFS:
-        start, end = F.lit(cut), F.lit(cut + timedelta(days=7))
-        baseline = Baseline.fit(panel.filter(F.col(HOUR_START) < start))
-        week = with_hour_weekday(panel.filter((F.col(HOUR_START) >= start) & (F.col(HOUR_START) < end)))
-        rows = baseline.predict(week, pred_col="prediction", level_col=None)
-        parts.append(rows.groupBy(CITY_KEY).agg(*_error_summary()).withColumn("fold_start", start))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    baselines = Baseline.fit_before(panel, WEEKLY_CUTOFFS)
+    # Cut-offs are a week apart, so every scored row belongs to the last one that it has reached.
+    end = F.lit(WEEKLY_CUTOFFS[-1] + timedelta(days=7))
+    weeks = with_hour_weekday(panel.withColumn("fold", fold_of(WEEKLY_CUTOFFS))).filter((F.col("fold") > 0) & (F.col(HOUR_START) < end))
+    rows = baselines.predict(weeks, pred_col="prediction", level_col=None)
+    start = F.element_at(F.array(*map(F.lit, WEEKLY_CUTOFFS)), F.col("fold"))
+    out = rows.groupBy("fold", CITY_KEY).agg(*_error_summary()).withColumn("fold_start", start)
     return out.select("fold_start", CITY_KEY, F.col("n_rows").cast("bigint"), "mae", "rmse", "mean_true_demand", "mean_prediction")
 
 

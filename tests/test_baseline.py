@@ -1,10 +1,13 @@
 """Baseline levels and fallback on the training grid of the six hand-made rides."""
 
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import six_rides
 from ridecast.operators import keys, panel
-from ridecast.operators.baseline import Baseline
+from ridecast.operators.baseline import Baseline, fold_of
 
 CASES = [
     ("city 1", "101", 8, 3, "L1", 2.0),
@@ -40,3 +43,17 @@ def test_level_laws(spark):
     assert set(sums) == {f"L{k}" for k in range(1, 8)}
     assert all(v == n for v in sums.values())
     assert tables.filter("level = 'L7'").count() == 1
+
+
+def test_one_pass_gives_the_baseline_of_every_cutoff(spark):
+    start = datetime(2026, 1, 5)
+    rows = [("a", s, start + timedelta(hours=h * step), h % (step + 2)) for s, step in (("1", 5), ("2", 11)) for h in range(60)]
+    panel = spark.createDataFrame(rows, "city_key string, station_key string, target_hour_start timestamp_ntz, demand long")
+    cutoffs = [start + timedelta(days=d) for d in (3, 6, 9)]
+    asked = spark.createDataFrame([("a", "1", 5, 0), ("a", "2", 22, 3), ("a", "9", 1, 1), ("b", "1", 7, 6)], "city_key string, station_key string, hour int, weekday int")
+    together = Baseline.fit_before(panel, cutoffs)
+    for fold, cut in enumerate(cutoffs, 1):
+        alone = Baseline.fit(panel.filter(F.col("target_hour_start") < F.lit(cut))).predict(asked)
+        found = together.predict(asked.withColumn("fold", F.lit(fold))).select(alone.columns)
+        assert sorted(found.collect()) == sorted(alone.collect())
+    assert [r[0] for r in panel.select(fold_of(cutoffs).alias("fold")).distinct().orderBy("fold").collect()] == [0, 1, 2, 3]
