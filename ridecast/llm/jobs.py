@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ridecast.llm.similar_texts import linked_texts
 from ridecast.llm.surrogates import replace_entities
 from ridecast.llm.token_counts import count_tokens
 from ridecast.operators.sampling import prefix_offsets
-from ridecast.session import materialize, work_path
+from ridecast.session import lasting_path, materialize
 
 SEQUENCE_TOKENS = 2048
 # Free room for tokens, documents and attention counts alike in the choice of a sequence.
@@ -47,9 +48,12 @@ def line_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it is too long for one training sequence."""
+    """Bytes and tokens of every document, and whether it is too long for one training sequence.
+
+    Counts are stored below the shared folder; later runs encode only texts that are new.
+    """
     docs = table(spark, root, "documents")
-    counted = count_tokens(docs, word_tokenizer(), work_path(spark, "token-counts"), ignore_space=True)
+    counted = count_tokens(docs, word_tokenizer(), lasting_path(spark, "stored-token-counts"), ignore_space=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
@@ -92,8 +96,11 @@ def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with personal data and secrets replaced; the key comes from REPLACEMENT_KEY when set."""
-    key = os.environ.get("REPLACEMENT_KEY", "").encode() or b"ridecast"
+    """Every document with personal data and secrets replaced.
+
+    The key comes from REPLACEMENT_KEY. Without it every run draws its own, so stand-ins differ between runs.
+    """
+    key = os.environ.get("REPLACEMENT_KEY", "").encode() or secrets.token_bytes(32)
     return replace_entities(table(spark, root, "documents"), key).select("doc_id", "text", "n_replaced")
 
 

@@ -18,12 +18,19 @@ from ridecast.session import materialize
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
+OTHER_TITLES = ("Mx", "Dr", "Dra", "Doctor", "Docteur", "Doktor", "Prof", "Professor", "Professeur", "Profesor", "Доктор", "Профессор")
+TITLES = {**dict.fromkeys(FEMALE_TITLES, "female"), **dict.fromkeys(MALE_TITLES, "male"), **dict.fromkeys(OTHER_TITLES, "any")}
 NAMES = {
     ("female", "latin"): "Ada Alma Berta Carla Clara Diana Edith Elena Emma Erika Flora Greta Hanna Irene Julia Karin Laura Lena Maria Marta Nina Nora Olga Paula Rita Rosa Sara Tina Vera Wanda",
     ("male", "latin"): "Adam Anton Bruno Carlo David Emil Erik Felix Frank Georg Hugo Ivan Jonas Karl Leon Louis Marco Max Oscar Otto Paul Peter Ralf Robert Simon Stefan Theo Tom Victor Walter",
     ("female", "cyrillic"): "Алла Анна Вера Галина Дарья Елена Зоя Инна Ирина Лариса Мария Нина Ольга Рита Софья Тамара",
     ("male", "cyrillic"): "Антон Борис Вадим Виктор Глеб Денис Егор Иван Игорь Кирилл Лев Максим Олег Павел Роман Тимур",
 }
+NAMES |= {("any", script): f"{NAMES['female', script]} {NAMES['male', script]}" for script in ("latin", "cyrillic")}
+TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
+CAPITAL = r"[^\W\d_a-zа-я]"
+# One part of a name, such as Weber, O'Brien or Jean-Paul.
+PART = rf"{CAPITAL}(?:[^\W\d_]+(?:['’-][^\W\d_]+)*|(?:['’-][^\W\d_]+)+)"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 SPACES = " \u00a0\u202f"
 # What may stand between two digit groups of a phone number, and between any two of its digits.
@@ -53,23 +60,31 @@ NATIONAL = "|".join(
         rf"{AREA}\d{{2,4}}\)?(?!/){GAP}\d{{3,4}}(?:(?!/){GAP})?\d{{3,4}}(?!\d)",  # 912 345 678
     )
 )
+LABEL = r"(?i:passwor[dt]|passwd|pwd|token|secret|(?:api|access|secret|private)[ _-]?key)[\"']? ?[=:] ?[\"']?"
 PATTERNS = {
+    # A secret that a label gives away: at least eight characters with a digit.
+    "labelled": rf"(?<![^\W_]){LABEL}(?=[^\s\"'<>,;&|]*\d)[^\s\"'<>,;&|]{{8,}}",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d ?(?=(?:[ A-Z]*\d){8})(?:[A-Z]{4}|\d{4}|[A-Z]\d{3})(?: ?[A-Z\d]{4}){2,6}(?: ?[A-Z\d]{1,3})?(?!\w)",
+    # Eight groups, or fewer around "::"; with a digit, which tells it from names in program code.
+    "address6": r"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
     "email": r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![A-Za-z0-9_-])(?:(?:sk|pk|ghp|AKIA)[A-Za-z0-9_-]{16,}|[0-9a-fA-F]{32,})(?![A-Za-z0-9_-])",
     "address": ADDRESS,
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d+])(?!00\d{11,13}(?!\d))\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": rf"(?<![\d+])(?=[+(\d])(?:(?:\+|00)(?:{INTERNATIONAL})|(?!{DATE})(?:{NATIONAL}))",
-    "name": rf"(?<!\w)(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? (?:[^\W\d_a-zа-я][^\W\d_]+)(?: [^\W\d_a-zа-я][^\W\d_]+)?",
+    "name": rf"(?<!\w)(?:{TITLE} )+(?!{TITLE}){PART}(?: {PART})?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# Numbers that are called something else than a phone number.
+OTHER_NUMBER = re.compile(r"(?i)(?:#|\b(?:order|invoice|ticket|item|article|bestellung|rechnung|commande|facture|pedido|factura)(?: (?:no|nr|number|id|n°)\.?)?:? )$")
 # A line without a digit, "@" or title holds no entity; Spark makes this test before any row goes to Python.
-MAY_HOLD_ENTITY = rf"[0-9@]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b"
+MAY_HOLD_ENTITY = rf"[0-9@]|\b(?:{'|'.join(TITLES)})\b"
+LABEL_FIRST = re.compile(LABEL)
 HINT = re.compile(MAY_HOLD_ENTITY)
 DIALLED_BEFORE = re.compile(
     r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[1-9]\d\d)0?|0|[18](?=\d{10}$))(?=\d{4})"
 )
-TITLES = {**dict.fromkeys(FEMALE_TITLES, "female"), **dict.fromkeys(MALE_TITLES, "male")}
 MOST_TRIES = 50
 
 
@@ -77,7 +92,19 @@ def entities(text: str) -> Iterator[re.Match]:
     """All entities of a text in order, searched for line by line."""
     for line in text.split("\n"):
         if HINT.search(line):
-            yield from ENTITY.finditer(line)
+            yield from filter(is_entity, ENTITY.finditer(line))
+
+
+def is_entity(m: re.Match) -> bool:
+    """False for a plain run of digits that the words before it call an order, an invoice or the like."""
+    return not (m.lastgroup == "phone" and m[0].isdigit() and OTHER_NUMBER.search(m.string, max(0, m.start() - 30), m.start()))
+
+
+def name_parts(mention: str) -> tuple[list[str], list[str]]:
+    """The titles of a person and the names after them."""
+    words = mention.split(" ")
+    n = sum(x.rstrip(".") in TITLES for x in words)
+    return words[:n], words[n:]
 
 
 def named(kind: str, mention: str) -> list[tuple[str, str]]:
@@ -91,20 +118,27 @@ def named(kind: str, mention: str) -> list[tuple[str, str]]:
         digits = "".join(c for c in mention if c.isdigit())
         return [(kind, DIALLED_BEFORE.sub("", "+" * mention.startswith("+") + digits) if kind == "phone" else digits)]
     if kind == "name":
-        title, *given, family = mention.split(" ")
+        titles, (*given, family) = name_parts(mention)
+        gender = next((TITLES[x.rstrip(".")] for x in titles if TITLES[x.rstrip(".")] != "any"), "any")
         script = "cyrillic" if re.search("[А-Яа-я]", family) else "latin"
-        return [*((f"{TITLES[title.rstrip('.')]} {script}", x.lower()) for x in given), (f"family {script}", family.lower())]
-    return [(kind, mention.lower() if kind == "email" else mention)]
+        return [*((f"{gender} {script}", x.lower()) for x in given), (f"family {script}", family.lower())]
+    if kind == "labelled":
+        return [("secret", LABEL_FIRST.sub("", mention, count=1))]
+    if kind == "iban":
+        return [(kind, mention.replace(" ", ""))]
+    return [(kind, mention.lower() if kind in ("email", "address6") else mention)]
 
 
 def written_like(kind: str, mention: str, stand_ins: list[str]) -> str:
     """The stand-ins of a mention's parts with its title, separators, prefixes and capitals."""
     if kind == "name":
-        title, *parts = mention.split(" ")
-        return " ".join([title, *(new.upper() if old.isupper() else new.title() for old, new in zip(parts, stand_ins, strict=True))])
+        titles, parts = name_parts(mention)
+        return " ".join([*titles, *(new.upper() if old.isupper() else new.title() for old, new in zip(parts, stand_ins, strict=True))])
     new = stand_ins[0]
-    if kind in ("card", "social", "phone"):
-        places = [i for i, c in enumerate(mention) if c.isdigit()][-len(new) :]
+    if kind == "labelled":
+        return LABEL_FIRST.match(mention)[0] + new
+    if kind in ("card", "social", "phone", "iban"):
+        places = [i for i, c in enumerate(mention) if c.isalnum()][-len(new) :]
         out = list(mention)
         for i, c in zip(places, new, strict=True):
             out[i] = c
@@ -128,7 +162,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             if c.isdigit():
                 out.append(str(x % 10))
             elif "a" <= c.lower() <= "z":
-                letter = (("abcdef" * 5) if kind == "secret" and c in "abcdefABCDEF" else "abcdefghijklmnopqrstuvwxyz")[x % 26]
+                letter = (("abcdef" * 5) if kind in ("secret", "address6") and c in "abcdefABCDEF" else "abcdefghijklmnopqrstuvwxyz")[x % 26]
                 out.append(letter if c.islower() else letter.upper())
             else:
                 out.append(c)
@@ -139,6 +173,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return f"{redraw(user)}@{redraw(domain.rpartition('.')[0], len(user))}.example"
     if kind == "address":
         return ".".join(str(1 + x % 254) for x in drawn[:4])
+    if kind == "iban":
+        # The country stays, and the check digits fit the new number.
+        rest = redraw(value[4:])
+        return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in rest + value[:2] + '00')) % 97:02d}{rest}"
     if kind == "card":
         new = value[0] + redraw(value[1:-1])
         right = _luhn(value)
@@ -160,7 +198,9 @@ def _luhn(number: str) -> bool:
 
 
 def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
-    """Replace e-mail and network addresses, phone, card and social security numbers, secrets and titled names.
+    """Replace e-mail and network addresses, phone, card, account and social security numbers, secrets and titled names.
+
+    Names without a title stay.
 
     Returns all columns, with the text changed and ``n_replaced`` added.
     Stand-ins depend on ``key`` and the value alone, not on how it is written. If two values would get
@@ -196,6 +236,8 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text") -> Dat
             new = iter(new)
 
             def stand_in(m: re.Match, new: Iterator[str] = new) -> str:
+                if not is_entity(m):
+                    return m[0]
                 return written_like(m.lastgroup, m[0], [next(new) for _ in named(m.lastgroup, m[0])])
 
             lines = [ENTITY.sub(stand_in, line) if HINT.search(line) else line for line in x.split("\n")]

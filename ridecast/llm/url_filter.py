@@ -52,30 +52,36 @@ def with_features(urls: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, inputCol="_grams", outputCol="features").transform(terms).drop("_grams")
 
 
-def train_url_classifier(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -> LogisticRegressionModel:
+def train_url_classifier(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -> LogisticRegressionModel | None:
     """Fit a logistic regression on at most ``MOST_TRAINING_ROWS`` labelled URLs (1: block), drawn by hash.
 
-    Rows without a URL or label are left out. There must be URLs of either kind.
+    Rows without a URL or label are left out. Without URLs of both kinds there
+    is nothing to learn and the result is None.
     """
     known = labelled.filter(F.col(url_col).isNotNull() & F.col(label_col).isNotNull())
     sample = known.select(url_col, F.col(label_col).cast("double").alias("label")).orderBy(F.xxhash64(url_col)).limit(MOST_TRAINING_ROWS)
     features = with_features(with_url_parts(sample, url_col)).select("features", "label").cache()
     try:
+        if features.select("label").distinct().count() < 2:
+            return None
         return LogisticRegression(regParam=0.001, maxIter=50, standardization=False).fit(features)
     finally:
         features.unpersist()
 
 
-def filter_urls(urls: DataFrame, model: LogisticRegressionModel, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
+def filter_urls(urls: DataFrame, model: LogisticRegressionModel | None, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that settles a URL (or null), ``blocked_probability`` and the ``verdict``.
 
     The rule's verdict counts where there is a rule, the classifier's where
     not. A null URL, or one without a scheme, has an empty host and path, and
     no rule; it is judged like any other. Columns of these names are replaced.
+    Without a model, URLs are allowed unless a rule blocks them.
     """
     rule, ruled = matching_rule(rules)
-    parts = with_features(with_url_parts(urls.drop("features", "rule", "verdict"), url_col))
-    scored = model.transform(parts.drop("rawPrediction", "probability", "prediction"))
-    chance = vector_to_array("probability")[1]
+    scored = with_url_parts(urls.drop("features", "rule", "verdict", "rawPrediction", "probability", "prediction"), url_col)
+    chance = F.lit(None).cast("double")
+    if model:
+        scored = model.transform(with_features(scored))
+        chance = vector_to_array("probability")[1]
     judged = scored.withColumns({"rule": rule, "blocked_probability": chance, "verdict": F.coalesce(ruled, F.when(chance > 0.5, BLOCK).otherwise(ALLOW))})
     return judged.drop("features", "rawPrediction", "probability", "prediction")

@@ -141,6 +141,15 @@ def test_longest_rule_wins_and_other_urls_are_classified(spark):
         assert r["verdict"] in ({verdict} if verdict else {"allow", "block"})
 
 
+def test_urls_are_allowed_where_nothing_can_be_learnt(spark):
+    pages = spark.createDataFrame([("https://site.test/a", 0), ("https://shop.com/b", 0)], "url string, blocked int")
+    for labelled in (pages, pages.limit(0)):
+        model = train_url_classifier(labelled)
+        assert model is None
+        assert filter_urls(labelled.select("url"), model, [("com/", "block")]).count() == labelled.count()
+    assert {r["host"]: r["verdict"] for r in filter_urls(pages, None, [("com/", "block")]).collect()} == {"site.test": "allow", "shop.com": "block"}
+
+
 def test_search_finds_nine_in_ten_of_the_nearest(spark):
     random = np.random.default_rng(9)
     data = random.standard_normal((2000, 64)) + 2 * random.standard_normal((20, 64))[random.integers(0, 20, 2000)]

@@ -122,6 +122,40 @@ def test_one_person_or_number_keeps_one_stand_in_however_written(spark):
     assert len(set(rows[3]["text"].split("|"))) == 1
 
 
+def test_names_and_identifiers_are_found_whole():
+    # All values are made up for the test.
+    found = {
+        "Mr Jean-Paul Sartre": "name",
+        "Mr O'Brien": "name",
+        "Dr. Weber": "name",
+        "Herr Prof. Dr. Weber": "name",
+        "2001:db8:0:1:1:1:1:1": "address6",
+        "2001:db8::8a2e:370": "address6",
+        "GB82 WEST 1234 5698 7654 32": "iban",
+        "DE89370400440532013000": "iban",
+        "token=abc123xyz789": "labelled",
+        'api_key: "Zx81-qq-0012"': "labelled",
+    }
+    for value, kind in found.items():
+        assert [(m.lastgroup, m[0].rstrip('"')) for m in entities(f"See {value} today")] == [(kind, value.rstrip('"'))]
+    for other in ("order 4155550143", "Invoice no. 4155550143", "#4155550143", "std::vector", "a::b", "at 10:30:15", "the secret: kindness", "Dr. who"):
+        assert not list(entities(other)), other
+
+
+def test_new_identifiers_keep_their_form(spark):
+    # All values are made up for the test.
+    texts = ["GB82 WEST 1234 5698 7654 32|GB82WEST12345698765432", "token=abc123xyz789|password: abc123xyz789", "Dr. Anna O'Brien|Mrs O'Brien", "order 4155550143, call 4155550143"]
+    rows = by_id(replace_entities(frame(spark, texts), b"key"))
+    spaced, plain = rows[0]["text"].split("|")
+    assert spaced.replace(" ", "") == plain != texts[0].split("|")[1] and spaced[4] == " "
+    assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    token, password = rows[1]["text"].split("|")
+    assert token.removeprefix("token=") == password.removeprefix("password: ") != "abc123xyz789"
+    assert "Anna" not in rows[2]["text"] and "Brien" not in rows[2]["text"]
+    assert len({x.split()[-1] for x in rows[2]["text"].split("|")}) == 1
+    assert rows[3]["text"].startswith("order 4155550143, call ") and rows[3]["n_replaced"] == 1
+
+
 def test_stand_ins_stay_apart_where_there_is_little_room(spark):
     from ridecast.llm.surrogates import _distinct_stand_ins
 
