@@ -1,12 +1,13 @@
 """A city-hour weather table kept current as feed rows stream in.
 
-Each micro-batch is reduced to its latest version per (city, observed_at)
-and written under its batch id (replacing an earlier attempt of the same
-batch). The current table is the latest version per city-hour over all
-committed batches: an upsert resolved on read by ``received_at``, so rows
-arriving in any order, days late, give the same result, and exact repeats
-change nothing. Offsets are checkpointed, so a restart resumes after the
-last committed batch.
+The table is stored by day. Each micro-batch is merged with the days that it
+touches: the version with the largest ``received_at`` stays, so rows arriving
+in any order, days late, give the same result, and exact repeats change
+nothing. Other days are neither read nor written.
+
+The merged days are complete in a folder of their own before they replace
+the old ones. A batch that failed midway is run again after a restart and
+takes them from there, so no row is lost.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from ridecast.columns import WEATHER
 from ridecast.operators.weather import FEED_KEYS
 from ridecast.sources.tables import WEATHER_FEED_SCHEMA
-from ridecast.streaming.demand import _committed_batches
-
 
 
 def _latest_per_key(df: DataFrame) -> DataFrame:
@@ -27,8 +26,25 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
 
 
 def _write_batch(sink: str):
+    current = f"{sink}/current"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        _latest_per_key(batch).write.mode("overwrite").parquet(f"{sink}/updates/batch={batch_id}")
+        spark = batch.sparkSession
+        merged = f"{sink}/merged/batch={batch_id}"
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        files = path(merged).getFileSystem(spark._jsc.hadoopConfiguration())
+        made_before = files.exists(path(f"{merged}/_SUCCESS"))
+        if not made_before:
+            rows = _latest_per_key(batch)
+            if files.exists(path(current)):
+                new, old = rows.withColumn("day", F.to_date("observed_at")).select("day").distinct().alias("new"), spark.read.parquet(current).alias("old")
+                touched = old.join(new, F.col("old.day").eqNullSafe(F.col("new.day")), "left_semi")
+                rows = _latest_per_key(rows.unionByName(touched.select(*rows.columns)))
+            rows.write.mode("overwrite").parquet(merged)
+        days = spark.read.parquet(merged).withColumn("day", F.to_date("observed_at")).repartition("day")
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(current)
+        if not made_before:
+            files.delete(path(merged), True)
 
     return write
 
@@ -51,6 +67,6 @@ def run_weather_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
         raise RuntimeError(str(query.exception()))
 
 
-def current_weather(spark: SparkSession, sink_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+def current_weather(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current city-hour weather table: the latest received version per key."""
-    return _latest_per_key(_committed_batches(spark, sink_dir, "updates", checkpoint_dir).drop("batch"))
+    return spark.read.parquet(f"{sink_dir}/current").drop("day")

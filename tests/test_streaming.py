@@ -47,8 +47,8 @@ def test_weather_stream_keeps_latest_version(spark):
     run_weather_stream(spark, f"{landing}/*", sink, checkpoint)
     spark.createDataFrame(older, WEATHER_FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
     run_weather_stream(spark, f"{landing}/*", sink, checkpoint)
-    current = {r.city: r.temperature_2m for r in current_weather(spark, sink, checkpoint).collect()}
+    current = {r.city: r.temperature_2m for r in current_weather(spark, sink).collect()}
     assert current == {"city 1": 5.0, "city 2": 1.0}
     batch = weather_feed_latest(spark.createDataFrame(newer + older, WEATHER_FEED_SCHEMA)).drop("versions")
-    assert current_weather(spark, sink, checkpoint).select(*batch.columns).exceptAll(batch).count() == 0
+    assert current_weather(spark, sink).select(*batch.columns).exceptAll(batch).count() == 0
     assert F is not None
