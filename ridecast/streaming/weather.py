@@ -12,6 +12,8 @@ takes them from there, so no row is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +32,21 @@ def _write_batch(sink: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = f"{sink}/merged/batch={batch_id}"
         path = spark._jvm.org.apache.hadoop.fs.Path
-        files = path(merged).getFileSystem(spark._jsc.hadoopConfiguration())
-        made_before = files.exists(path(f"{merged}/_SUCCESS"))
-        if not made_before:
-            rows = _latest_per_key(batch)
-            if files.exists(path(current)):
-                new, old = rows.withColumn("day", F.to_date("observed_at")).select("day").distinct().alias("new"), spark.read.parquet(current).alias("old")
-                touched = old.join(new, F.col("old.day").eqNullSafe(F.col("new.day")), "left_semi")
-                rows = _latest_per_key(rows.unionByName(touched.select(*rows.columns)))
-            rows.write.mode("overwrite").parquet(merged)
+        files = path(sink).getFileSystem(spark._jsc.hadoopConfiguration())
+        rows = _latest_per_key(batch)
+        # What an attempt that failed midway had merged; taking it in twice changes nothing.
+        for done in files.globStatus(path(f"{sink}/merged/batch={batch_id}/*/_SUCCESS")) or []:
+            rows = rows.unionByName(spark.read.parquet(done.getPath().getParent().toString()))
+        if files.exists(path(current)):
+            new, old = rows.select(F.to_date("observed_at").alias("day")).distinct().alias("new"), spark.read.parquet(current).alias("old")
+            touched = old.join(new, F.col("old.day").eqNullSafe(F.col("new.day")), "left_semi")
+            rows = rows.unionByName(touched.select(*rows.columns))
+        merged = f"{sink}/merged/batch={batch_id}/{uuid.uuid4().hex}"
+        _latest_per_key(rows).write.parquet(merged)
         days = spark.read.parquet(merged).withColumn("day", F.to_date("observed_at")).repartition("day")
         days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(current)
-        if not made_before:
-            files.delete(path(merged), True)
+        files.delete(path(merged), True)
 
     return write
 

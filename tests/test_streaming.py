@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from fixtures import rides_frame, ride
 from ridecast.operators import keys, panel
 from ridecast.operators.weather import weather_feed_latest
@@ -51,4 +49,19 @@ def test_weather_stream_keeps_latest_version(spark):
     assert current == {"city 1": 5.0, "city 2": 1.0}
     batch = weather_feed_latest(spark.createDataFrame(newer + older, WEATHER_FEED_SCHEMA)).drop("versions")
     assert current_weather(spark, sink).select(*batch.columns).exceptAll(batch).count() == 0
-    assert F is not None
+
+
+def test_weather_merged_before_a_failure_is_not_lost(spark):
+    from datetime import datetime
+
+    from ridecast.streaming.weather import _write_batch
+
+    def rows(*found):
+        return spark.createDataFrame([(c, datetime(2026, 1, d), t, *[None] * 7, datetime(2026, 2, r)) for c, d, t, r in found], WEATHER_FEED_SCHEMA)
+
+    sink = tempfile.mkdtemp(prefix="ridecast-weather-")
+    _write_batch(sink)(rows(("a", 5, 1.0, 1), ("a", 6, 2.0, 1)), 0)
+    # The second batch failed after its merge, while the days were being replaced.
+    rows(("a", 7, 3.0, 1), ("a", 6, 4.0, 2)).write.parquet(f"{sink}/merged/batch=1/attempt")
+    _write_batch(sink)(rows(("a", 6, 4.0, 2)), 1)
+    assert sorted((r.observed_at.day, r.temperature_2m) for r in current_weather(spark, sink).collect()) == [(5, 1.0), (6, 4.0), (7, 3.0)]
