@@ -10,13 +10,15 @@ operators reduce them to one row per station, per city-hour or per hour.
 
 Both are ``min_by`` aggregates, which Spark computes partially on the map side,
 so a hub station holding a large share of rides is reduced inside each task
-before anything is shuffled.
+before anything is shuffled. Only values of fixed size go into the aggregation
+buffers: with text or structs in them, Spark would have to sort all rides.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridecast.columns import CALENDAR, CITY_KEY, HOUR_START, STATION_ATTRS, STATION_KEY, WEATHER
 
@@ -24,17 +26,24 @@ from ridecast.columns import CALENDAR, CITY_KEY, HOUR_START, STATION_ATTRS, STAT
 def first_non_null(df: DataFrame, keys: list[str], columns: list[str], order_col: str = "row_seq") -> DataFrame:
     """Per key, each column's value from the earliest row where it is non-null."""
     present = [c for c in columns if c in df.columns]
-    aggs = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in present]
+    texts = [c for c in present if isinstance(df.schema[c].dataType, StringType)]
+    place = {c: F.when(F.col(c).isNotNull(), F.col(order_col)) for c in present}
+    if texts:
+        # Texts are grouped by first: few spellings per key are left to choose from.
+        values = [F.min_by(c, place[c]).alias(f"_value_{c}") for c in present if c not in texts]
+        df = df.groupBy(*keys, *[F.col(c).alias(f"_value_{c}") for c in texts]).agg(*values, *[F.min(place[c]).alias(f"_place_{c}") for c in present])
+        aggs = [F.min_by(f"_value_{c}", f"_place_{c}").alias(c) for c in present]
+    else:
+        aggs = [F.min_by(c, place[c]).alias(c) for c in present]
     out = df.groupBy(*keys).agg(*aggs)
-    missing = {c: F.lit(None) for c in columns if c not in df.columns}
+    missing = {c: F.lit(None) for c in columns if c not in present}
     return out.withColumns(missing).select(*keys, *columns) if missing else out.select(*keys, *columns)
 
 
 def first_row(df: DataFrame, keys: list[str], columns: list[str], order_col: str = "row_seq") -> DataFrame:
     """Per key, the listed columns of the single earliest row, nulls included."""
     present = [c for c in columns if c in df.columns]
-    picked = F.min_by(F.struct(*[F.col(c) for c in present]), F.col(order_col)).alias("_first")
-    out = df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in present])
+    out = df.groupBy(*keys).agg(*[F.min_by(c, order_col).alias(c) for c in present])
     missing = {c: F.lit(None) for c in columns if c not in df.columns}
     return out.withColumns(missing).select(*keys, *columns) if missing else out
 

@@ -152,11 +152,25 @@ def grid_observed(demand: DataFrame) -> DataFrame:
 def grid_training(demand: DataFrame) -> DataFrame:
     """Each station of a city times every hour in which the city had any ride, zero-filled.
 
-    Station lifetimes are ignored and night hours kept. The full city grid is
-    generated per station and then semi-joined with the city's ride hours.
+    Station lifetimes are ignored and night hours kept. Each observed hour
+    emits its part of the city's sorted list of ride hours: from itself up to
+    the station's next observed hour. The list has at most one entry per
+    calendar hour, and the rows that it makes are never joined or shuffled.
     """
     city_hours = demand.select(CITY_KEY, HOUR_START).distinct()
-    return grid_full(demand).join(city_hours, [CITY_KEY, HOUR_START], "left_semi").select(*PANEL_KEYS, "demand")
+    places = city_hours.withColumn("_place", F.row_number().over(Window.partitionBy(CITY_KEY).orderBy(HOUR_START)))
+    lists = city_hours.groupBy(CITY_KEY).agg(F.sort_array(F.collect_list(HOUR_START)).alias("_hours"))
+
+    by_station = Window.partitionBy(*STATION_KEYS).orderBy(HOUR_START)
+    rows = demand.join(places, [CITY_KEY, HOUR_START]).withColumns(
+        {"_start": F.when(F.lag("_place").over(by_station).isNull(), F.lit(1)).otherwise(F.col("_place")), "_next": F.lead("_place").over(by_station)}
+    )
+    length = F.coalesce("_next", F.size("_hours") + 1) - F.col("_start")
+    filled = rows.join(lists, CITY_KEY).select(
+        *STATION_KEYS, F.col(HOUR_START).alias("_observed"), "demand", F.explode(F.slice("_hours", F.col("_start"), length)).alias(HOUR_START)
+    )
+    count = F.when(F.col(HOUR_START) == F.col("_observed"), F.col("demand")).otherwise(F.lit(0))
+    return filled.select(*PANEL_KEYS, count.cast("bigint").alias("demand"))
 
 
 def build_grid(demand: DataFrame, mode: str = "active_window", before: int = 0, after: int = 0, min_hours: int = 72) -> DataFrame:
