@@ -1,4 +1,4 @@
-"""How sound a ride export is: repeated and late rides, station lifetimes, weather coverage."""
+"""How sound a ride export is: repeated and late rides, station lifetimes and outages, weather coverage."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.columns import CITY_KEY, HOUR_START, STATION_KEYS, WEATHER
+from ridecast.operators.baseline import with_hour_weekday
 from ridecast.operators.panel import city_bounds
 
 
@@ -48,8 +49,8 @@ def station_lifetimes(demand: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(keyed: DataFrame, order_col: str = "row_seq") -> DataFrame:
-    """Per city: how many rides come after a ride of a later hour, and by how many hours they are behind.
+def _delays(keyed: DataFrame, order_col: str) -> DataFrame:
+    """Rides (``_n``) per city and hours ``_behind`` the latest ride hour before them in the export; 0 if on time.
 
     The latest hour seen so far only changes where an hour appears for the
     first time. These places, at most one per calendar hour, divide the export
@@ -66,8 +67,12 @@ def late_arrivals(keyed: DataFrame, order_col: str = "row_seq") -> DataFrame:
     stepped = Bucketizer(splits=edges, inputCol=order_col, outputCol="_step").transform(keyed)
     counts = stepped.groupBy(CITY_KEY, HOUR_START, "_step").agg(F.count(F.lit(1)).alias("_n"))
     behind = F.greatest(F.lit(0), F.timestamp_diff("HOUR", F.col(HOUR_START), F.col("_latest")))
-    by_delay = counts.join(latest, "_step", "left").groupBy(CITY_KEY, behind.alias("_behind")).agg(F.sum("_n").alias("_n"))
+    return counts.join(latest, "_step", "left").groupBy(CITY_KEY, behind.alias("_behind")).agg(F.sum("_n").alias("_n"))
+
 
+def late_arrivals(keyed: DataFrame, order_col: str = "row_seq") -> DataFrame:
+    """Per city: how many rides come after a ride of a later hour, and by how many hours they are behind."""
+    by_delay = _delays(keyed, order_col)
     of_city = Window.partitionBy(CITY_KEY)
     late = F.when(F.col("_behind") > 0, F.col("_n")).otherwise(0)
     by_delay = by_delay.withColumns({"_late": late, "_all_late": F.sum(late).over(of_city), "_through": F.sum(late).over(of_city.orderBy("_behind"))})
@@ -83,6 +88,45 @@ def late_arrivals(keyed: DataFrame, order_col: str = "row_seq") -> DataFrame:
     )
 
 
+def wait_tradeoff(keyed: DataFrame, order_col: str = "row_seq") -> DataFrame:
+    """Per city and waiting time: how many of its late rides a stream that waits so long still counts.
+
+    Waiting times are 0 and every delay that occurs in the city; between two of
+    them nothing changes. Without late rides the share is null.
+    """
+    late = F.when(F.col("_behind") > 0, F.col("_n")).otherwise(0)
+    # Each delay also adds an empty row at 0, so that every city has one there.
+    pairs = [(F.col("_behind"), late), (F.lit(0), F.lit(0))]
+    steps = F.inline(F.array(*[F.struct(wait.cast("bigint").alias("wait_hours"), n.cast("bigint").alias("_late")) for wait, n in pairs]))
+    by_wait = _delays(keyed, order_col).select(CITY_KEY, steps).groupBy(CITY_KEY, "wait_hours").agg(F.sum("_late").alias("_late"))
+    of_city = Window.partitionBy(CITY_KEY)
+    counted, all_late = F.sum("_late").over(of_city.orderBy("wait_hours")), F.sum("_late").over(of_city)
+    return by_wait.select(CITY_KEY, "wait_hours", all_late.alias("late_rides"), counted.alias("counted_rides")).withColumn("counted_share", F.try_divide("counted_rides", "late_rides"))
+
+
+def station_outages(panel: DataFrame, chance: float = 0.001) -> DataFrame:
+    """Stretches of hours without rides that a station's usual demand makes unlikely.
+
+    ``panel`` has every hour of a station's window. Its usual demand is its mean
+    at the same hour and weekday. If rides came independently at that rate, a
+    stretch would stay empty with probability ``exp(-expected_rides)``; it is
+    reported where this is below ``chance``. All steps keep the panel's
+    partitioning by station.
+    """
+    of_station = Window.partitionBy(*STATION_KEYS)
+    hour_of_week = Window.partitionBy(*STATION_KEYS, "hour", "weekday")
+    rows = with_hour_weekday(panel).withColumn("_usual", F.avg("demand").over(hour_of_week))
+    # Hours without rides between the same two rides form one stretch.
+    rows = rows.withColumn("_stretch", F.count_if(F.col("demand") > 0).over(of_station.orderBy(HOUR_START)))
+    stretches = rows.filter("demand = 0").groupBy(*STATION_KEYS, "_stretch").agg(
+        F.min(HOUR_START).alias("first_hour"),
+        F.max(HOUR_START).alias("last_hour"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("_usual").alias("expected_rides"),
+    )
+    return stretches.filter(F.exp(-F.col("expected_rides")) < chance).drop("_stretch")
+
+
 def weather_coverage(ride_weather: DataFrame, feed: DataFrame) -> DataFrame:
     """Per city: ride hours that the weather feed has, and those where its values differ from the rides' own."""
     of_feed = feed.select(F.col("city").alias(CITY_KEY), F.col("observed_at").alias(HOUR_START), F.struct(*WEATHER).alias("_feed"))

@@ -199,6 +199,41 @@ def station_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def model_differences(scored: DataFrame) -> DataFrame:
+    """Each pair of models compared on the same rows, per labels city and ``OVERALL``.
+
+    The hours of one station are not independent, so the standard error treats
+    stations as clusters. ``better_model`` is null while the gap may be chance
+    (at most 1.96 standard errors). An infinite error leaves no figures.
+    """
+    errors = scored.groupBy("id", "city", "start_station_id").agg(F.sort_array(F.collect_list(F.struct("model", "abs_error"))).alias("_errors"))
+    # One entry per model and row, so pairs stay as few as the models allow.
+    first = errors.select("*", F.posexplode("_errors").alias("_at", "_a"))
+    pairs = first.select("city", "start_station_id", "_a", F.explode(F.slice("_errors", F.col("_at") + 2, F.size("_errors"))).alias("_b"))
+    a, b = F.col("_a.abs_error"), F.col("_b.abs_error")
+    infinite = F.greatest(a, b) == float("inf")
+    by_station = pairs.groupBy(F.col("_a.model").alias("model_a"), F.col("_b.model").alias("model_b"), "city", "start_station_id").agg(
+        F.sum(a - b).alias("_sum"), F.count(F.lit(1)).alias("_n"), F.max(infinite).alias("_infinite")
+    )
+    scopes = F.inline(F.array(*[F.struct(F.lit(total).alias("_total"), city.alias("_city")) for total, city in ((False, F.col("city")), (True, F.lit(OVERALL)))]))
+    stations = by_station.select("*", scopes)
+    keys = ["model_a", "model_b", "_total", "_city"]
+    means = stations.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("stations"),
+        F.when(~F.max("_infinite"), F.sum("_sum") / F.sum("_n")).alias("mae_difference"),
+    )
+    left, right = stations.alias("l"), means.alias("r")
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    off = F.col("_sum") - F.col("_n") * F.col("mae_difference")
+    n, gap = F.col("stations"), F.col("mae_difference")
+    figures = ["n_rows", "stations", "mae_difference"]
+    spread = left.join(right, same).groupBy(*[F.col(f"r.{k}") for k in keys], *figures).agg(F.sum(off * off).alias("_squares"))
+    out = spread.withColumn("standard_error", F.when(n > 1, F.sqrt(n / (n - 1) * F.col("_squares")) / F.col("n_rows")))
+    better = F.when(F.abs(gap) > 1.96 * F.col("standard_error"), F.when(gap < 0, F.col("model_a")).otherwise(F.col("model_b")))
+    return out.select("model_a", "model_b", F.col("_city").alias("city"), *figures, "standard_error", better.alias("better_model"))
+
+
 def best_model_per_city(metrics: DataFrame) -> DataFrame:
     """Per city (OVERALL included): the passing model with the lowest MAE, name order breaking ties."""
     return metrics.groupBy("city").agg(

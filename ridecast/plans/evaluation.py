@@ -15,6 +15,7 @@ from ridecast.columns import CITY_KEY, HOUR_START, STATION_ATTRS, STATION_KEY, W
 from ridecast.functions.calendar import weekend_of
 from ridecast.operators import audits, scoring
 from ridecast.operators.baseline import Baseline, fold_of, with_hour_weekday
+from ridecast.operators.cold_start import cold_start_predictions
 from ridecast.operators.dimensions import first_non_null
 from ridecast.operators.features import cyclical_features as cyclical_of
 from ridecast.operators.features import inference_features as inference_of
@@ -66,6 +67,11 @@ def best_model_per_city(spark: SparkSession, root: str) -> DataFrame:
     return scoring.best_model_per_city(scoring.metrics_by_city(scored(spark, root)))
 
 
+def model_difference_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one submitted model is really more accurate than another, per city and overall."""
+    return scoring.model_differences(scored(spark, root))
+
+
 def submission_check(spark: SparkSession, root: str) -> DataFrame:
     targets, _, forecasts = _tables(spark, root)
     return scoring.forecast_checks(forecasts, targets)
@@ -277,6 +283,14 @@ def baseline_backtest(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(city.alias("city"), F.col("n_rows").cast("bigint"), "mae", "rmse", "mean_true_demand", "mean_prediction")
 
 
+def cold_start_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The error to expect at a new station or in a new city, from stations scored as if they were one."""
+    panel = _active_panel(spark, root)
+    cut = F.lit(BACKTEST_CUTOFF)
+    predicted = cold_start_predictions(panel.filter(F.col(HOUR_START) < cut), panel.filter(F.col(HOUR_START) >= cut))
+    return predicted.groupBy("situation", CITY_KEY).agg(*_error_summary())
+
+
 def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Rolling-origin backtest: for each cut-off, fit on earlier rows and score the next seven days."""
     panel = _active_panel(spark, root)

@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
+from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, RENAMED_FLAGS, STATION_ATTRS, STATION_KEY, STATION_KEYS, WEATHER
 from ridecast.ml.comparison import compare_forecasters as compare
 from ridecast.ml.estimators import BoostedTrees, ConstantModel, HistoricalMean
 from ridecast.ml.forecaster import Forecaster, TreeParams, fit_on_rides, learning_curve as curve_of
 from ridecast.operators.dimensions import city_hour_first_weather, first_row_dimension, hour_calendar
+from ridecast.operators.drift import feature_drift as drift_of, value_counts
 from ridecast.operators.features import inference_features, training_features as features_of
 from ridecast.operators.keys import keyed_rides
 from ridecast.operators.panel import grid_active, grid_training, hourly_demand
 from ridecast.operators.sampling import DAYTIME_HOURS, filter_target_hours
 from ridecast.operators.audits import mismatch
-from ridecast.session import work_path
+from ridecast.session import materialize, work_path
 from ridecast.sources.sinks import write_table
 from ridecast.sources.tables import read_table
 
@@ -36,6 +37,24 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
     return features_of(grid_training(hourly_demand(keyed)), keyed)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each model feature differs between the training panel and the rows to forecast.
+
+    Station attributes are the same in all rows of a station, and weather and
+    calendar in all rows of a city-hour, so panel rows are counted by these first.
+    """
+    keyed = _keyed(spark, root)
+    panel = materialize(grid_training(hourly_demand(keyed)), "training-grid")
+    rows = F.count(F.lit(1)).alias("_rows")
+    stations = panel.groupBy(*STATION_KEYS).agg(rows).join(first_row_dimension(keyed), STATION_KEYS, "left")
+    hours = panel.groupBy(CITY_KEY, HOUR_START).agg(rows).join(city_hour_first_weather(keyed), [CITY_KEY, HOUR_START], "left")
+    hours = hours.join(hour_calendar(keyed).withColumnsRenamed(RENAMED_FLAGS), HOUR_START, "left")
+    of_hour = [*WEATHER, *RENAMED_FLAGS.values()]
+    train = value_counts(stations, STATION_ATTRS, "_rows").unionByName(value_counts(hours, of_hour, "_rows"))
+    targets = read_table(spark, root, "target_rows").withColumnsRenamed(RENAMED_FLAGS)
+    return drift_of(train, value_counts(targets, [*STATION_ATTRS, *of_hour]))
+
+
 def train(spark: SparkSession, root: str, params: TreeParams = TreeParams(), before: datetime | None = None) -> Forecaster:
     """Fit the forecaster on rides; ``before`` keeps only training hours earlier than it."""
     return fit_on_rides(read_table(spark, root, "rides"), params, before)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridecast.columns import CITY_KEY, HOUR_START, PANEL_KEYS, STATION_KEY
 from ridecast.functions.calendar import hour_of, weekday_of
 from ridecast.functions.keys import add_station_key, city_key
-from ridecast.operators import dimensions, export_quality, history, keys, panel, sampling
+from ridecast.operators import dimensions, export_quality, history, keys, panel, sampling, stock
 from ridecast.operators.baseline import Baseline, with_hour_weekday
 from ridecast.operators.baseline import baseline_tables as fit_tables
 from ridecast.operators.weather import weather_feed_latest as latest_of
@@ -245,6 +245,21 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return export_quality.late_arrivals(valid_rides(spark, root))
 
 
+def stream_wait_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """The share of late rides that a stream still counts, for each time that it may wait."""
+    return export_quality.wait_tradeoff(valid_rides(spark, root))
+
+
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Likely closures: stretches in which a normally busy station had no ride."""
+    return export_quality.station_outages(active_grid(spark, root))
+
+
+def station_stock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and free docks that each station needed at midnight, to plan overnight rebalancing."""
+    return stock.station_stock_plan(rides(spark, root), [c for c in SCHEMAS["rides"].names if c != "row_seq"])
+
+
 def weather_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of the rides' weather the external feed has, and how often the two differ."""
     return export_quality.weather_coverage(city_hour_weather(spark, root), latest_of(read_table(spark, root, "weather_hours")))

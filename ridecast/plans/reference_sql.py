@@ -472,3 +472,99 @@ FROM (SELECT city_key, count(*) AS rides FROM valid GROUP BY ALL) r LEFT JOIN la
   count(*) FILTER (f.observed_at IS NOT NULL AND ({_ONE_SIDED})) AS one_sided_hours
 FROM city_hour_dim r LEFT JOIN latest f ON f.city = r.city_key AND f.observed_at = r.target_hour_start GROUP BY ALL""",
 }
+
+_EXPORT_DELAYS = """so_far AS (
+  SELECT city_key, target_hour_start, max(target_hour_start) OVER (ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM valid
+), late AS (
+  SELECT city_key, CAST(epoch(latest) - epoch(target_hour_start) AS BIGINT) // 3600 AS behind FROM so_far WHERE latest > target_hour_start
+)"""
+_FLAGS = {"is_weekend": "weekend", "is_holiday": "holiday", "is_working_day": "working_day"}
+_TRAINING_ATTRS = f"""first_rides AS (
+  SELECT city_key, station_key, {", ".join(f"arg_min({{'v': {c}}}, row_seq).v AS {c}" for c in _STATION_ATTRS)} FROM valid GROUP BY ALL
+), first_weather AS (
+  SELECT city_key, target_hour_start, {", ".join(f"arg_min({{'v': {c}}}, row_seq).v AS {c}" for c in _WEATHER)} FROM valid GROUP BY ALL
+), first_calendar AS (
+  SELECT target_hour_start, {", ".join(f"arg_min({{'v': {c}}}, row_seq).v AS {flag}" for flag, c in _FLAGS.items())} FROM valid GROUP BY ALL
+), learned AS (
+  SELECT * FROM training LEFT JOIN first_rides USING (city_key, station_key) LEFT JOIN first_weather USING (city_key, target_hour_start)
+    LEFT JOIN first_calendar USING (target_hour_start)
+)"""
+
+
+def _long(feature: str) -> str:
+    column = _FLAGS.get(feature, feature)
+    return (
+        f"SELECT '{feature}' AS feature, CAST({feature} AS DOUBLE) AS value, 1 AS train, 0 AS target FROM learned"
+        f" UNION ALL SELECT '{feature}', CAST({column} AS DOUBLE), 0, 1 FROM target_rows"
+    )
+
+
+REFERENCE_SQL |= {
+    "stream_wait_tradeoff": _BASE
+    + f""", {_EXPORT_DELAYS}, waits AS (SELECT DISTINCT city_key, 0 AS wait_hours FROM valid UNION SELECT city_key, behind FROM late)
+SELECT w.city_key, w.wait_hours, count(l.behind) AS late_rides, count(*) FILTER (l.behind <= w.wait_hours) AS counted_rides,
+  count(*) FILTER (l.behind <= w.wait_hours) / nullif(count(l.behind), 0) AS counted_share
+FROM waits w LEFT JOIN late l USING (city_key) GROUP BY ALL""",
+    "station_outages": _BASE
+    + f""", usual AS (
+  SELECT *, avg(demand) OVER (PARTITION BY city_key, station_key, hour, weekday) AS usual FROM (SELECT *, {_HW} FROM active)
+), numbered_hours AS (
+  SELECT *, target_hour_start - to_hours(row_number() OVER (PARTITION BY city_key, station_key ORDER BY target_hour_start)) AS stretch FROM usual WHERE demand = 0
+)
+SELECT city_key, station_key, min(target_hour_start) AS first_hour, max(target_hour_start) AS last_hour, count(*) AS hours, sum(usual) AS expected_rides
+FROM numbered_hours GROUP BY city_key, station_key, stretch HAVING exp(-sum(usual)) < 0.001""",
+    "station_stock_plan": f"""WITH once AS (SELECT DISTINCT {", ".join(["hour_ts", *(c for c in _RIDE_COLUMNS if c != "row_seq")])} FROM rides),
+moves AS (
+  SELECT coalesce(city, '__missing_city__') AS city_key, {_STATION_KEY.format(raw="start_station_id")} AS station_key, started_at AS moment, 1 AS departed, 0 AS arrived
+  FROM once WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT coalesce(city, '__missing_city__'), {_STATION_KEY.format(raw="end_station_id")}, ended_at, 0, 1
+  FROM once WHERE end_station_id IS NOT NULL AND ended_at >= started_at
+), stock AS (
+  SELECT *, sum(arrived - departed) OVER (PARTITION BY city_key, station_key, CAST(moment AS DATE) ORDER BY moment RANGE UNBOUNDED PRECEDING) AS bikes FROM moves
+)
+SELECT city_key, station_key, CAST(moment AS DATE) AS day, sum(departed) AS departures, sum(arrived) AS arrivals,
+  greatest(0, max(-bikes)) AS bikes_needed, greatest(0, max(bikes)) AS docks_needed
+FROM stock GROUP BY ALL""",
+    # Leaves a station's or city's rows out one scored key at a time, by comparing names instead of subtracting sums.
+    "cold_start_backtest": _BASE
+    + f""", fit AS (SELECT city_key, station_key, {_HW}, sum(demand) AS total, count(*) AS n FROM active WHERE target_hour_start < TIMESTAMP '2026-02-09' GROUP BY ALL),
+later AS (SELECT city_key, station_key, demand, {_HW} FROM active WHERE target_hour_start >= TIMESTAMP '2026-02-09'),
+unseen AS (
+  SELECT k.*, s.situation,
+    sum(total) FILTER (f.city_key = k.city_key AND f.hour = k.hour AND f.weekday = k.weekday) / sum(n) FILTER (f.city_key = k.city_key AND f.hour = k.hour AND f.weekday = k.weekday) AS l4,
+    sum(total) FILTER (f.city_key = k.city_key AND f.hour = k.hour) / sum(n) FILTER (f.city_key = k.city_key AND f.hour = k.hour) AS l5,
+    sum(total) FILTER (f.hour = k.hour AND f.weekday = k.weekday) / sum(n) FILTER (f.hour = k.hour AND f.weekday = k.weekday) AS l6,
+    sum(total) / sum(n) AS l7
+  FROM (SELECT DISTINCT city_key, station_key, hour, weekday FROM later) k
+  CROSS JOIN (VALUES ('new_station'), ('new_city')) s(situation)
+  JOIN fit f ON f.city_key <> k.city_key OR (s.situation = 'new_station' AND f.station_key <> k.station_key)
+  GROUP BY ALL
+)
+SELECT situation, city_key, count(*) AS n_rows, avg(abs(demand - p)) AS mae, sqrt(avg((demand - p) * (demand - p))) AS rmse, avg(demand) AS mean_true_demand, avg(p) AS mean_prediction
+FROM (SELECT *, coalesce(l4, l5, l6, l7) AS p FROM later JOIN unseen USING (city_key, station_key, hour, weekday)) GROUP BY ALL""",
+    "model_difference_test": _with(PASSING)
+    + """, pairs AS (
+  SELECT a.model AS model_a, b.model AS model_b, a.city AS label_city, a.start_station_id, a.abs_error - b.abs_error AS d, isinf(a.abs_error) OR isinf(b.abs_error) AS infinite
+  FROM scored a JOIN scored b ON a.id = b.id AND a.model < b.model
+), scoped AS (SELECT *, label_city AS city, false AS total FROM pairs UNION ALL SELECT *, 'OVERALL', true FROM pairs),
+centred AS (SELECT *, avg(d) OVER w AS mean_d, count(*) OVER w AS n, bool_or(infinite) OVER w AS unusable FROM scoped WINDOW w AS (PARTITION BY model_a, model_b, city, total)),
+stations_off AS (
+  SELECT model_a, model_b, city, total, n, mean_d, unusable, sum(d - mean_d) AS s FROM centred
+  GROUP BY model_a, model_b, city, total, n, mean_d, unusable, label_city, start_station_id
+), summary AS (
+  SELECT model_a, model_b, city, n AS n_rows, count(*) AS stations, CASE WHEN NOT unusable THEN mean_d END AS mae_difference,
+    CASE WHEN NOT unusable AND count(*) > 1 THEN sqrt(count(*) / (count(*) - 1) * sum(s * s)) / n END AS standard_error
+  FROM stations_off GROUP BY model_a, model_b, city, total, n, mean_d, unusable
+)
+SELECT *, CASE WHEN abs(mae_difference) > 1.96 * standard_error THEN CASE WHEN mae_difference < 0 THEN model_a ELSE model_b END END AS better_model FROM summary""",
+    "feature_drift": _BASE
+    + f""", {_TRAINING_ATTRS}, long AS ({" UNION ALL ".join(map(_long, [*_STATION_ATTRS, *_WEATHER, *_FLAGS]))}),
+reached AS (
+  SELECT feature, sum(train) OVER upto / sum(train) OVER whole - sum(target) OVER upto / sum(target) OVER whole AS gap FROM long WHERE value IS NOT NULL
+  WINDOW upto AS (PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING), whole AS (PARTITION BY feature)
+)
+SELECT feature, sum(CASE WHEN value IS NULL THEN train ELSE 0 END) / sum(train) AS train_null_share, sum(CASE WHEN value IS NULL THEN target ELSE 0 END) / sum(target) AS target_null_share,
+  avg(value) FILTER (train = 1) AS train_mean, avg(value) FILTER (target = 1) AS target_mean, (SELECT max(abs(gap)) FROM reached r WHERE r.feature = long.feature) AS ks
+FROM long GROUP BY feature""",
+}

@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["hourly_demand", "grid_active", "baseline_fallback", "metrics_by_city", "weather_feed_latest", "stable_ids", "repeated_delivery_audit", "station_lifetimes", "late_arrival_profile", "weather_feed_coverage", "latest_rows"])
+@pytest.mark.parametrize("name", ["hourly_demand", "grid_active", "baseline_fallback", "metrics_by_city", "weather_feed_latest", "stable_ids", "repeated_delivery_audit", "station_lifetimes", "late_arrival_profile", "weather_feed_coverage", "latest_rows", "stream_wait_tradeoff", "station_outages", "station_stock_plan", "cold_start_backtest", "model_difference_test", "feature_drift"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     tables = f"{data_dir}/odd"
     problems = compare(JOBS[name](spark, tables), tables, REFERENCE_SQL[name])
