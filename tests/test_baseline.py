@@ -57,3 +57,9 @@ def test_one_pass_gives_the_baseline_of_every_cutoff(spark):
         found = together.predict(asked.withColumn("fold", F.lit(fold))).select(alone.columns)
         assert sorted(found.collect()) == sorted(alone.collect())
     assert [r[0] for r in panel.select(fold_of(cutoffs).alias("fold")).distinct().orderBy("fold").collect()] == [0, 1, 2, 3]
+
+
+def test_station_means_keep_all_partitions(spark):
+    grid = panel.grid_training(panel.hourly_demand(keys.keyed_rides(six_rides(spark))))
+    profile = Baseline.fit(grid).station_profile
+    assert profile.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
