@@ -67,3 +67,8 @@ def test_training_rows_do_not_hold_their_own_demand(spark):
     panel = rows()
     last = [(c, s, t, d + 50 * (k == len(panel) - 1)) for k, (c, s, t, d) in enumerate(panel)]
     assert means(panel) == means(last)
+
+
+def test_station_rows_are_dealt_over_a_fixed_number_of_partitions(spark):
+    plan = past_only_baseline(spark.createDataFrame(rows(), PANEL))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
