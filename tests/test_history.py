@@ -5,10 +5,13 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from fixtures import six_rides
 from ridecast.ml.forecaster import training_rows
 from ridecast.operators.baseline import LEVEL_KEYS, Baseline
-from ridecast.operators.features import FEATURE_COLUMNS
+from ridecast.operators.features import FEATURE_COLUMNS, training_features
 from ridecast.operators.history import past_only_baseline
+from ridecast.operators.keys import keyed_rides
+from ridecast.operators.panel import grid_training, hourly_demand
 from pyspark.sql import functions as F
 
 PANEL = "city_key string, station_key string, target_hour_start timestamp_ntz, demand bigint"
@@ -72,3 +75,13 @@ def test_training_rows_do_not_hold_their_own_demand(spark):
 def test_station_rows_are_dealt_over_a_fixed_number_of_partitions(spark):
     plan = past_only_baseline(spark.createDataFrame(rows(), PANEL))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_only_rows_to_learn_from_get_features(spark):
+    keyed = keyed_rides(six_rides(spark))
+    panel = grid_training(hourly_demand(keyed))
+    baseline = Baseline.fit(panel)
+    columns = ["city_key", "station_key", "target_hour_start", *FEATURE_COLUMNS[2:], "station_mean", "city_mean", "stat_baseline_pred"]
+    of_all = training_rows(training_features(panel, keyed), baseline, 4).select(columns)
+    of_latest = training_rows(panel, baseline, 4, keyed).select(columns)
+    assert of_latest.count() == 4 and of_latest.exceptAll(of_all).count() == 0
