@@ -40,13 +40,17 @@ def start_hourly_demand_stream(
     source_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream over ride files in ``source_dir``; returns the ``StreamingQuery``."""
+    """Start the stream over ride files in ``source_dir``; returns the ``StreamingQuery``.
+
+    A batch takes one file per core of the cluster unless ``max_files_per_trigger``
+    says otherwise: with fewer files than cores, most of them would wait.
+    """
     rides = (
         spark.readStream.schema(RIDES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger or spark.sparkContext.defaultParallelism)
         .parquet(source_dir)
     )
     writer = rides.writeStream.foreachBatch(_write_batch(sink_dir)).option("checkpointLocation", checkpoint_dir)
@@ -54,7 +58,7 @@ def start_hourly_demand_stream(
     return writer.start()
 
 
-def run_hourly_demand_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_hourly_demand_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every file present now and stop."""
     query = start_hourly_demand_stream(spark, source_dir, sink_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()

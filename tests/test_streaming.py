@@ -29,6 +29,15 @@ def test_demand_stream_resumes_without_double_counting(spark):
     assert os.path.isdir(f"{checkpoint}/commits")
 
 
+def test_a_batch_takes_a_file_for_every_core(spark):
+    root = tempfile.mkdtemp(prefix="ridecast-stream-")
+    landing, sink, checkpoint = f"{root}/landing", f"{root}/sink", f"{root}/checkpoint"
+    rides_frame(spark, [ride(i, "city 1", "101", 8, i) for i in range(3)]).repartition(3, "row_seq").write.parquet(landing)
+    run_hourly_demand_stream(spark, landing, sink, checkpoint)
+    assert [r.demand for r in hourly_demand_table(spark, sink, checkpoint).collect()] == [3]
+    assert [f for f in os.listdir(f"{sink}/counts") if f.startswith("batch=")] == ["batch=0"]
+
+
 def test_weather_stream_keeps_latest_version(spark):
     from datetime import datetime
 
