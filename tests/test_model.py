@@ -11,6 +11,8 @@ from ridecast.operators.features import inference_features
 from ridecast.plans import modeling
 from ridecast.sources.tables import read_table
 
+FEW_ROUNDS = TreeParams(max_iter=4, step_size=0.3, max_depth=3)
+
 
 def test_fit_predict_save_load(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
@@ -34,3 +36,10 @@ def test_constant_forecaster_roundtrip(spark, data_dir):
     ConstantForecaster(100.0).save(spark, path)
     preds = ConstantForecaster.load(spark, path).predict(targets)
     assert preds.agg(F.min("prediction"), F.max("prediction")).first() == (100.0, 100.0)
+
+
+def test_learning_curve_has_every_round(spark, data_dir):
+    curve = modeling.learning_curve(spark, f"{data_dir}/sf0.001", FEW_ROUNDS).orderBy("iteration").collect()
+    assert [r.iteration for r in curve] == [1, 2, 3, 4]
+    assert all(r.training_mae > 0 and r.holdout_mae > 0 for r in curve)
+    assert curve[2].training_mae < curve[0].training_mae
