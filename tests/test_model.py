@@ -43,3 +43,9 @@ def test_learning_curve_has_every_round(spark, data_dir):
     assert [r.iteration for r in curve] == [1, 2, 3, 4]
     assert all(r.training_mae > 0 and r.holdout_mae > 0 for r in curve)
     assert curve[2].training_mae < curve[0].training_mae
+
+
+def test_saved_forecaster_has_every_tree_and_level(spark, data_dir):
+    levels = modeling.model_fit(spark, f"{data_dir}/sf0.001", params=FEW_ROUNDS).collect()
+    assert sorted(r.level for r in levels) == ["L1", "L2", "L3", "L4", "L5", "L6", "L7"]
+    assert {r.trees for r in levels} == {4} and len({r.panel_rows for r in levels}) == 1
