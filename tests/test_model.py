@@ -49,3 +49,9 @@ def test_saved_forecaster_has_every_tree_and_level(spark, data_dir):
     levels = modeling.model_fit(spark, f"{data_dir}/sf0.001", params=FEW_ROUNDS).collect()
     assert sorted(r.level for r in levels) == ["L1", "L2", "L3", "L4", "L5", "L6", "L7"]
     assert {r.trees for r in levels} == {4} and len({r.panel_rows for r in levels}) == 1
+
+
+def test_loaded_forecaster_predicts_the_same(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    found = modeling.model_save_load_roundtrip(spark, tables, params=FEW_ROUNDS).first()
+    assert (found.n_rows, found.n_mismatch) == (read_table(spark, tables, "target_rows").count(), 0)
