@@ -55,3 +55,8 @@ def test_loaded_forecaster_predicts_the_same(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     found = modeling.model_save_load_roundtrip(spark, tables, params=FEW_ROUNDS).first()
     assert (found.n_rows, found.n_mismatch) == (read_table(spark, tables, "target_rows").count(), 0)
+
+
+def test_a_second_fit_forecasts_the_same(spark, data_dir):
+    first, second = (sorted(modeling.tree_forecast(spark, f"{data_dir}/sf0.001", FEW_ROUNDS).collect()) for _ in range(2))
+    assert first and first == second
