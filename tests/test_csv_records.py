@@ -3,11 +3,12 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
 from ridecast.sources.csv_records import read_records
-from ridecast.sources.tables import read_rides_csv
+from ridecast.sources.tables import RIDES_SCHEMA, read_rides_csv
 
 CELLS = ["", "a", " b ", "x,y", 'say "hi"', '"', "two\nlines", '\n"\n,"', "\\", "\\\"", "tab\t", "é", "a\r\nb", "\n\n\n" * 20]
 
@@ -63,3 +64,25 @@ def test_ride_cells_by_name_and_missing_tokens(spark, tmp_path):
         (1, "24:00", " 020417.0", None, None, None),
         (2, None, "NaT", " NA", 0.001, None),
     ]
+
+
+def test_conversion_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    # Java never compiles methods of 8000 bytes or more; it interprets them, many times slower.
+    names = RIDES_SCHEMA.names
+    path = written([names, ["1"] * len(names)], tmp_path / "a.csv")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        read_rides_csv(spark, path).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_whole_numbers_in_any_form(spark, tmp_path):
+    cells = ["7", "-7", "+7", " 7 ", "007", "7.0", "7.5", "7e2", "NA", "seven", "9223372036854775807", "9223372036854775808"]
+    rows = [["row_seq", "weekday", "start_station_id", "hour_ts"], *([cell, cell, str(i), "x"] for i, cell in enumerate(cells))]
+    found = sorted(read_rides_csv(spark, written(rows, tmp_path / "a.csv")).collect(), key=lambda r: int(r.start_station_id))
+    assert [r.row_seq for r in found] == [7, -7, 7, 7, 7, 7, None, 700, None, None, 2**63 - 1, None]
+    assert [r.weekday for r in found] == [7, -7, 7, 7, 7, 7, None, 700, None, None, None, None]
